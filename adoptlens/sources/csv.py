@@ -1,0 +1,29 @@
+"""Typed CSV extracts in and out.
+
+Extracts are UTF-8, comma-separated, LF-terminated, with a header line; an
+empty field is null.  Loads use the declared schema and fail fast on a
+malformed value instead of silently nulling it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+CSV_OPTIONS = dict(header="true", lineSep="\n", encoding="UTF-8", quote='"', escape='"',
+                   nullValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+                   timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSS]")
+
+
+def load_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+    """Typed read of CSV extracts."""
+    opts = {**CSV_OPTIONS, "mode": "FAILFAST", **options}
+    return spark.read.schema(schema).options(**opts).csv(path)
+
+
+def export_frame(df: DataFrame, money: tuple[str, ...] = (), digits: int = 4) -> DataFrame:
+    """Prepare a DataFrame for export: helper columns starting with '_' are
+    dropped and money columns rounded."""
+    keep = [c for c in df.columns if not c.startswith("_")]
+    return df.select(*[F.round(F.col(c), digits).alias(c) if c in money else F.col(c) for c in keep])
