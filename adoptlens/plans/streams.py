@@ -13,10 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adoptlens.rules import DEFAULT_RULES, Rules
 from adoptlens.session import job_dir
+from adoptlens.sources import store
 from adoptlens.sources.tables import Tables, table_path
 from adoptlens.streaming import last_purchase, monthly_trend
 
 
+def _movement_source(spark: SparkSession, folder: str) -> tuple[str, str | None]:
+    """Folder to watch and file filter: the movements dataset folder itself,
+    or the data folder filtered to the movements file."""
+    path = table_path(folder, "movements")
+    fs, p = store._fs(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        return path, None
+    return folder, p.getName()
+
+
 def _state_dir(spark: SparkSession, job: str, source: str) -> str:
     # One state folder per source, so two data folders never share state.
     return f"{job_dir(spark, job)}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
@@ -26,9 +37,9 @@ def stream_last_purchase(spark: SparkSession, folder: str, target: str | None =
                          rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Process the movement files not yet seen and return the stored
     last-sale table."""
-    source = table_path(folder, "movements")
-    target = target or _state_dir(spark, "stream_last_purchase", source)
-    last_purchase.start(spark, source, target, rules).awaitTermination()
+    source, glob = _movement_source(spark, folder)
+    target = target or _state_dir(spark, "stream_last_purchase", table_path(folder, "movements"))
+    last_purchase.start(spark, source, target, rules, file_glob=glob).awaitTermination()
     return last_purchase.result(spark, target)
 
 
@@ -36,8 +47,9 @@ def stream_monthly_channel_trend(spark: SparkSession, folder: str, target: str |
                                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Process the movement files not yet seen and return the stored
     monthly table."""
-    source = table_path(folder, "movements")
-    target = target or _state_dir(spark, "stream_monthly_channel_trend", source)
+    source, glob = _movement_source(spark, folder)
+    target = target or _state_dir(spark, "stream_monthly_channel_trend",
+                                  table_path(folder, "movements"))
     customers = Tables(spark, folder).customers
-    monthly_trend.start(spark, source, customers, target, rules).awaitTermination()
+    monthly_trend.start(spark, source, customers, target, rules, file_glob=glob).awaitTermination()
     return monthly_trend.result(spark, target)

@@ -24,6 +24,15 @@ LOG_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()),
                            T.StructField("any", _SALE), T.StructField("channel", _SALE)])
 
 
+def movement_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
+                    file_glob: str | None = None) -> DataFrame:
+    """Movements appended as Parquet files to folder `source`, as a stream."""
+    reader = spark.readStream.schema(MOVEMENTS.schema).option("maxFilesPerTrigger", files_per_batch)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(source)
+
+
 def latest_sales(movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per customer, the latest valid sale overall and through the channel.
     Works on a stream (stateful aggregate) and on a static table alike."""
@@ -35,10 +44,10 @@ def latest_sales(movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def start(spark: SparkSession, source: str, target: str, rules: Rules = DEFAULT_RULES,
-          files_per_batch: int = 1, available_now: bool = True):
-    """Start (or resume) the stream from Parquet files under `source`."""
-    stream = (spark.readStream.schema(MOVEMENTS.schema)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+          files_per_batch: int = 1, available_now: bool = True, file_glob: str | None = None):
+    """Start (or resume) the stream from the Parquet files of folder `source`
+    (only those matching `file_glob` when given)."""
+    stream = movement_stream(spark, source, files_per_batch, file_glob)
     log = BatchLog(spark, f"{target}/log")
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -19,8 +19,8 @@ from adoptlens.functions.money import TOTAL, to_cents, total
 from adoptlens.operators.joins import lookup
 from adoptlens.operators.model import MOVEMENT_COLUMNS
 from adoptlens.rules import DEFAULT_RULES, Rules
-from adoptlens.sources.schemas import MOVEMENTS
 from adoptlens.streaming.batch_log import BatchLog
+from adoptlens.streaming.last_purchase import movement_stream
 
 CUSTOMER_MONTH = T.StructType([
     T.StructField("month", T.DateType()), T.StructField("customer_id", T.LongType()),
@@ -59,10 +59,11 @@ def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, customers: DataFrame, target: str,
-          rules: Rules = DEFAULT_RULES, files_per_batch: int = 1, available_now: bool = True):
-    """Start (or resume) the stream from Parquet files under `source`."""
-    stream = (spark.readStream.schema(MOVEMENTS.schema)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+          rules: Rules = DEFAULT_RULES, files_per_batch: int = 1, available_now: bool = True,
+          file_glob: str | None = None):
+    """Start (or resume) the stream from the Parquet files of folder `source`
+    (only those matching `file_glob` when given)."""
+    stream = movement_stream(spark, source, files_per_batch, file_glob)
     changes = BatchLog(spark, f"{target}/customer_month")
     monthly = BatchLog(spark, f"{target}/monthly")
 
