@@ -16,12 +16,16 @@ from adoptlens.functions.money import TOTAL, pct, ratio, total, total_where
 from adoptlens.operators.joins import lookup
 from adoptlens.rules import DEFAULT_RULES, Rules
 
-IS_CHANNEL = F.col("is_channel") == 1
+
+
+def channel_row() -> Column:
+    """True for fact rows of the digital channel."""
+    return F.col("is_channel") == 1
 
 
 def channel_buyers() -> Column:
     """Distinct customers among channel rows."""
-    return F.count_distinct(F.when(IS_CHANNEL, F.col("customer_id")))
+    return F.count_distinct(F.when(channel_row(), F.col("customer_id")))
 
 
 def period_of(anchor_day: Column, rules: Rules = DEFAULT_RULES) -> Column:
@@ -37,7 +41,7 @@ def channel_summary(fact: DataFrame, by: list) -> DataFrame:
     return (fact.groupBy(*by)
             .agg(F.count(F.lit(1)).alias("invoices"),
                  total("amount").alias("revenue"),
-                 total_where(IS_CHANNEL).alias("channel_revenue"),
+                 total_where(channel_row()).alias("channel_revenue"),
                  channel_buyers().alias("channel_buyers"))
             .withColumn("channel_share_pct", pct("channel_revenue", "revenue")))
 
@@ -78,7 +82,7 @@ def channel_share(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     start = rules.cycle_start_month
     df = fact.withColumn("cycle_start_year", cycle_start_year("issued_on", start))
     sums = df.groupBy("cycle_start_year", "branch_id").agg(
-        total("amount").alias("revenue"), total_where(IS_CHANNEL).alias("channel_revenue"))
+        total("amount").alias("revenue"), total_where(channel_row()).alias("channel_revenue"))
     years = df.select("cycle_start_year").distinct()
     branches = fact.sparkSession.createDataFrame(
         [(b,) for b, _ in rules.branch_labels], "branch_id int")
@@ -98,8 +102,8 @@ def average_ticket(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     df = fact.withColumn("cycle_label", cycle_label("issued_on", rules.cycle_start_month))
     agg = df.groupBy("cycle_label").agg(
         F.count(F.lit(1)).alias("invoices"), total("amount").alias("_rev"),
-        F.count_if(IS_CHANNEL).alias("channel_invoices"),
-        total_where(IS_CHANNEL).alias("_crev"))
+        F.count_if(channel_row()).alias("channel_invoices"),
+        total_where(channel_row()).alias("_crev"))
     return agg.select(
         "cycle_label", "invoices",
         ratio("_rev", "invoices").alias("avg_ticket"),
@@ -110,7 +114,7 @@ def average_ticket(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def revenue_per_buyer(fact: DataFrame, anchor_day: Column,
                       rules: Rules = DEFAULT_RULES) -> DataFrame:
     df = fact.withColumn("period", period_of(anchor_day, rules))
-    agg = df.groupBy("period").agg(total_where(IS_CHANNEL).alias("channel_revenue"),
+    agg = df.groupBy("period").agg(total_where(channel_row()).alias("channel_revenue"),
                                    channel_buyers().alias("channel_buyers"))
     return agg.select("period", "channel_revenue", "channel_buyers",
                       ratio("channel_revenue", "channel_buyers").alias("revenue_per_buyer"))
@@ -119,7 +123,7 @@ def revenue_per_buyer(fact: DataFrame, anchor_day: Column,
 def channel_sales_by_customer(fact: DataFrame, customers: DataFrame,
                               rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Channel revenue, invoices and ticket per customer key (never by name)."""
-    agg = (fact.where(IS_CHANNEL).groupBy("customer_id")
+    agg = (fact.where(channel_row()).groupBy("customer_id")
            .agg(total("amount").alias("channel_revenue"),
                 F.count(F.lit(1)).alias("channel_invoices")))
     names = customers.select("customer_id", "legal_name").dropDuplicates(["customer_id"])
@@ -131,7 +135,7 @@ def channel_sales_by_customer(fact: DataFrame, customers: DataFrame,
 def channel_sales_by_seller(fact: DataFrame, sellers_dim: DataFrame,
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Channel revenue, invoices, buyers and ticket per credited seller key."""
-    agg = (fact.where(IS_CHANNEL).groupBy("seller_id")
+    agg = (fact.where(channel_row()).groupBy("seller_id")
            .agg(total("amount").alias("channel_revenue"),
                 F.count(F.lit(1)).alias("channel_invoices"),
                 F.count_distinct("customer_id").alias("channel_buyers")))
@@ -145,7 +149,7 @@ def channel_sales_by_seller(fact: DataFrame, sellers_dim: DataFrame,
 def monthly_channel_trend(fact: DataFrame) -> DataFrame:
     df = fact.withColumn("month", month_start("issued_on"))
     return df.groupBy("month").agg(total("amount").alias("revenue"),
-                                   total_where(IS_CHANNEL).alias("channel_revenue"),
+                                   total_where(channel_row()).alias("channel_revenue"),
                                    channel_buyers().alias("channel_buyers"))
 
 
@@ -153,7 +157,7 @@ def approx_channel_buyers_by_month(fact: DataFrame, rules: Rules = DEFAULT_RULES
     """HyperLogLog++ estimate of distinct channel buyers per month: a fixed
     size sketch per month, merged across partitions, instead of a shuffle of
     every (month, customer) pair."""
-    df = fact.where(IS_CHANNEL).withColumn("month", month_start("issued_on"))
+    df = fact.where(channel_row()).withColumn("month", month_start("issued_on"))
     return df.groupBy("month").agg(
         F.approx_count_distinct("customer_id", rules.approx_rsd).cast("double")
         .alias("approx_channel_buyers"))
@@ -163,9 +167,9 @@ def channel_by_cycle(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     df = fact.withColumn("cycle_label", cycle_label("issued_on", rules.cycle_start_month))
     agg = df.groupBy("cycle_label").agg(
         F.count(F.lit(1)).alias("invoices"), total("amount").alias("revenue"),
-        total_where(IS_CHANNEL).alias("channel_revenue"),
+        total_where(channel_row()).alias("channel_revenue"),
         channel_buyers().alias("channel_buyers"),
-        F.count_if(IS_CHANNEL).alias("_cinv"))
+        F.count_if(channel_row()).alias("_cinv"))
     return agg.select("cycle_label", "invoices", "revenue", "channel_revenue",
                       pct("channel_revenue", "revenue").alias("channel_share_pct"),
                       "channel_buyers",
@@ -176,7 +180,7 @@ def customer_revenue_by_cycle(fact: DataFrame, rules: Rules = DEFAULT_RULES) ->
     df = fact.withColumn("cycle_start_year", cycle_start_year("issued_on", rules.cycle_start_month))
     return df.groupBy("customer_id", "cycle_start_year").agg(
         F.count(F.lit(1)).alias("invoices"), total("amount").alias("revenue"),
-        total_where(IS_CHANNEL).alias("channel_revenue"))
+        total_where(channel_row()).alias("channel_revenue"))
 
 
 def channel_share_by_state_cycle(fact: DataFrame, customers: DataFrame,
@@ -187,7 +191,7 @@ def channel_share_by_state_cycle(fact: DataFrame, customers: DataFrame,
     joins one row per customer and cycle instead of every invoice."""
     df = fact.withColumn("cycle_label", cycle_label("issued_on", rules.cycle_start_month))
     per_customer = df.groupBy("customer_id", "cycle_label").agg(
-        total("amount").alias("_rev"), total_where(IS_CHANNEL).alias("_crev"),
+        total("amount").alias("_rev"), total_where(channel_row()).alias("_crev"),
         F.max(F.col("is_channel")).alias("_ch"))
     states = customers.select("customer_id", "state").dropDuplicates(["customer_id"])
     joined = lookup(per_customer, states, "customer_id", "left", rules)
@@ -216,7 +220,7 @@ def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, n: int = 100
     The limit is the feature: Spark keeps a top-n per partition and merges
     them, so no task sees more than n rows per partition."""
     agg = fact.groupBy("customer_id").agg(total("amount").alias("revenue"),
-                                          total_where(IS_CHANNEL).alias("channel_revenue"))
+                                          total_where(channel_row()).alias("channel_revenue"))
     top = agg.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("revenue").desc(), F.col("customer_id").asc())).cast("int"))
@@ -231,7 +235,7 @@ def channel_buyer_flow(fact: DataFrame, anchor_day: Column,
     """Retained, new and lost channel buyers between Prior and Current, with
     the channel revenue of each group in both periods."""
     cur = F.col("period") == rules.current_period
-    per_customer = (fact.where(IS_CHANNEL)
+    per_customer = (fact.where(channel_row())
                     .withColumn("period", period_of(anchor_day, rules))
                     .groupBy("customer_id")
                     .agg(total_where(~cur).alias("_prior"), total_where(cur).alias("_cur"),

@@ -8,7 +8,7 @@ cannot shift a comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptlens.functions.calendar import cycle_month_no, cycle_start_year, month_start
@@ -16,7 +16,11 @@ from adoptlens.functions.money import TOTAL, pct, total, total_where
 from adoptlens.operators.joins import lookup
 from adoptlens.rules import DEFAULT_RULES, Rules
 
-IS_CHANNEL = F.col("is_channel") == 1
+
+
+def channel_row() -> Column:
+    """True for fact rows of the digital channel."""
+    return F.col("is_channel") == 1
 
 
 def month_spine(fact: DataFrame) -> DataFrame:
@@ -29,7 +33,7 @@ def month_spine(fact: DataFrame) -> DataFrame:
 
 def monthly_channel_revenue(fact: DataFrame, start_month: int = 7) -> DataFrame:
     """Channel revenue of every month of the spine, 0 for months without sales."""
-    sums = (fact.where(IS_CHANNEL).groupBy(month_start("issued_on").alias("month"))
+    sums = (fact.where(channel_row()).groupBy(month_start("issued_on").alias("month"))
             .agg(total("amount").alias("_rev")))
     df = month_spine(fact).join(sums, "month", "left")
     return df.select(
@@ -72,7 +76,7 @@ def supervisor_cycle_growth(fact: DataFrame, sellers: DataFrame,
     df = lookup(fact.select("seller_id", "issued_on", "is_channel", "amount"), sup,
                 "seller_id", "left", rules)
     agg = (df.groupBy("supervisor_id", cycle_start_year("issued_on", start).alias("cycle_start_year"))
-           .agg(total_where(IS_CHANNEL).alias("channel_revenue")))
+           .agg(total_where(channel_row()).alias("channel_revenue")))
     cycles = agg.select(F.col("cycle_start_year").alias("_cy")).distinct()
     prev = agg.select(F.col("supervisor_id").alias("_sid"),
                       (F.col("cycle_start_year") + 1).alias("_next"),
