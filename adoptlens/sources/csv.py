@@ -2,7 +2,9 @@
 
 Extracts are UTF-8, comma-separated, LF-terminated, with a header line; an
 empty field is null.  Loads use the declared schema and fail fast on a
-malformed value instead of silently nulling it.
+malformed value instead of silently nulling it.  Quoted values may hold
+line breaks, so each file is read whole by one task; extracts are written
+as many part files, which keeps the read parallel.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ CSV_OPTIONS = dict(header="true", lineSep="\n", encoding="UTF-8", quote='"', esc
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
     """Typed read of CSV extracts."""
-    opts = {**CSV_OPTIONS, "mode": "FAILFAST", **options}
+    opts = {**CSV_OPTIONS, "mode": "FAILFAST", "multiLine": "true", **options}
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
