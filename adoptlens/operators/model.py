@@ -32,6 +32,15 @@ def anchor_date(movements: DataFrame) -> Column:
     return F.to_date(movement_anchor(movements))
 
 
+def anchor_value(movements: DataFrame):
+    """The anchor as a Python value: one aggregate over one column.
+
+    Passing it to `fact_sales` turns the window into a literal filter that
+    reaches the Parquet scan, so row groups (and month partitions) older
+    than the window are skipped instead of read."""
+    return movements.agg(F.max("issued_at")).first()[0]
+
+
 def valid_sales(movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All-history valid sales: dated, not cancelled, of the sale kind.
 
@@ -42,13 +51,16 @@ def valid_sales(movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def fact_sales(movements: DataFrame, customers: DataFrame,
-               rules: Rules = DEFAULT_RULES) -> DataFrame:
+               rules: Rules = DEFAULT_RULES, anchor=None) -> DataFrame:
     """Sales fact: valid sales of known customers within `window_years`
     calendar years of the latest movement.
 
     Branch and seller come from the invoice.  The customer join is an inner
-    join, the one place where absence drops a row."""
-    anchor = movement_anchor(movements)
+    join, the one place where absence drops a row.  `anchor` (see
+    `anchor_value`) fixes the window end as a literal; by default it is a
+    scalar subquery and the plan stays lazy."""
+    anchor = movement_anchor(movements) if anchor is None else \
+        F.lit(anchor).cast("timestamp_ntz")
     window_start = anchor - F.expr(f"INTERVAL '{rules.window_years}' YEAR")
     sales = (movements
              .where(is_valid_sale(rules) & (F.col("issued_at") >= window_start))

@@ -27,10 +27,16 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 
 def reload_tables(spark: SparkSession, frames: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    """Write each raw table as a new complete version and read it back."""
+    """Write each raw table as a new complete version and read it back.
+
+    Movements are sorted by issue time within each written file, so Parquet
+    row-group statistics let a dated filter (the sales window) skip old data."""
     out = {}
     for spec in ERP_TABLES:
-        path = store.write_version(conform(frames[spec.name], spec.schema), f"{target}/{spec.name}")
+        df = conform(frames[spec.name], spec.schema)
+        if spec.name == "movements":
+            df = df.sortWithinPartitions("issued_at")
+        path = store.write_version(df, f"{target}/{spec.name}")
         out[spec.name] = spark.read.parquet(path)
     return out
 

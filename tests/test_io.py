@@ -181,3 +181,13 @@ def test_fact_join_broadcasts_only_small_customer_tables(spark, small_folder):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "PythonUDF" not in small and "BatchEvalPython" not in small
+
+
+def test_literal_anchor_reaches_the_scan_and_changes_nothing(spark, odd_folder):
+    m = spark.read.parquet(f"{odd_folder}/movements.parquet")
+    c = spark.read.parquet(f"{odd_folder}/customers.parquet")
+    fixed = model.fact_sales(m, c, anchor=model.anchor_value(m))
+    lazy = model.fact_sales(m, c)
+    assert sorted(map(tuple, fixed.collect())) == sorted(map(tuple, lazy.collect()))
+    plan = fixed._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(issued_at" in plan
