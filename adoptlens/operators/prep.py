@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adoptlens.functions.codes import branch_of_state, is_channel, is_valid_sale, norm_code
@@ -79,10 +79,14 @@ def deduplicate_movements(movements: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): one row per invoice whose rows are all identical,
     and every distinct row of invoices whose rows disagree.
 
-    Exact repeats collapse in a hash aggregate over all columns; the
-    per-invoice check then sees only distinct rows."""
+    Exact repeats collapse in a hash aggregate over all columns (partial
+    aggregation removes copies before the shuffle).  Versions per invoice are
+    then counted with a grouped count joined back, not a window, so an
+    invoice number with very many rows is split across tasks by adaptive
+    execution instead of sorted in one."""
     distinct = movements.select(*MOVEMENT_COLUMNS).dropDuplicates()
-    counted = distinct.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("invoice_no")))
+    versions = distinct.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("_versions"))
+    counted = distinct.join(versions, "invoice_no", "inner").select(*MOVEMENT_COLUMNS, "_versions")
     clean = counted.where(F.col("_versions") == 1).drop("_versions")
     quarantine = counted.where(F.col("_versions") > 1).drop("_versions")
     return clean, quarantine
