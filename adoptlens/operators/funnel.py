@@ -242,3 +242,25 @@ def slice_facts(fact: DataFrame, opps: DataFrame, dim: DataFrame, key: str,
     A customer slice drops unregistered users: there is no unknown member."""
     chosen = dim.where(predicate).select(key).distinct()
     return (fact.join(chosen, key, "left_semi"), opps.join(chosen, key, "left_semi"))
+
+
+def integration_backlog_by_supervisor(opps: DataFrame, fact: DataFrame,
+                                      supervisors: DataFrame,
+                                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Registered platform users still waiting for integration, per
+    supervisor: rows, distinct customers, and those customers' revenue in
+    the sales fact, which ranks where integration pays off first.
+
+    A customer listed twice under one supervisor counts once in the revenue."""
+    backlog = opps.where(F.col("funnel_state") == rules.state_not_integrated)
+    users = backlog.groupBy("supervisor_id").agg(F.count(F.lit(1)).alias("users"),
+                                                 F.count_distinct("customer_id").alias("customers"))
+    pairs = backlog.select("supervisor_id", "customer_id").distinct()
+    revenue = fact.groupBy("customer_id").agg(total("amount").alias("_rev"))
+    rev = (pairs.join(revenue, "customer_id", "left").groupBy("supervisor_id")
+           .agg(total("_rev").alias("backlog_revenue")))
+    names = supervisors.select("supervisor_id", "supervisor_name").dropDuplicates(["supervisor_id"])
+    df = users.join(rev, users["supervisor_id"].eqNullSafe(rev["supervisor_id"]), "left") \
+        .select(users["supervisor_id"], "users", "customers", "backlog_revenue")
+    return lookup(df, names, "supervisor_id", "left", rules).select(
+        "supervisor_id", "supervisor_name", "users", "customers", "backlog_revenue")

@@ -253,3 +253,22 @@ def channel_buyer_flow(fact: DataFrame, anchor_day: Column,
         F.coalesce("prior_channel_revenue", zero).alias("prior_channel_revenue"),
         F.coalesce("current_channel_revenue", zero).alias("current_channel_revenue"))
 
+
+
+def channel_share_by_group_cycle(fact: DataFrame, dim_customer: DataFrame,
+                                 rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Channel revenue, share and buyers per customer group and cycle.
+
+    Sales are reduced to (customer, cycle) totals before the group lookup."""
+    df = fact.withColumn("cycle_label", cycle_label("issued_on", rules.cycle_start_month))
+    per_customer = df.groupBy("customer_id", "cycle_label").agg(
+        total("amount").alias("_rev"), total_where(channel_row()).alias("_crev"),
+        F.max(F.col("is_channel")).alias("_ch"))
+    groups = dim_customer.select("customer_id", "group_name").dropDuplicates(["customer_id"])
+    joined = lookup(per_customer, groups, "customer_id", "left", rules)
+    agg = joined.groupBy("group_name", "cycle_label").agg(
+        total("_rev").alias("revenue"), total("_crev").alias("channel_revenue"),
+        F.count_if(F.col("_ch") == 1).alias("channel_buyers"))
+    return agg.select("group_name", "cycle_label", "revenue", "channel_revenue",
+                      pct("channel_revenue", "revenue").alias("channel_share_pct"),
+                      "channel_buyers")

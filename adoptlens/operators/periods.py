@@ -90,3 +90,22 @@ def supervisor_cycle_growth(fact: DataFrame, sellers: DataFrame,
                         prior.cast(TOTAL).alias("prior_channel_revenue"))
     return out.withColumn("growth_pct", pct(F.col("channel_revenue") - F.col("prior_channel_revenue"),
                                             "prior_channel_revenue", out_type=TOTAL, zero=False))
+
+
+def first_channel_purchase_cohorts(fact: DataFrame) -> DataFrame:
+    """Channel buyers grouped by the month of their first channel purchase in
+    the fact: per cohort and later month, the cohort's size, how many of its
+    customers bought through the channel that month, and their channel
+    revenue.  Invoices are first reduced to (customer, month) totals, so the
+    cohort join and grouping run on one row per customer and month."""
+    monthly = (fact.where(channel_row()).groupBy("customer_id", month_start("issued_on").alias("month"))
+               .agg(total("amount").alias("_rev")))
+    first = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    df = monthly.join(first, "customer_id")
+    agg = df.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_customers"),
+                                                  total("_rev").alias("channel_revenue"))
+    return agg.join(sizes, "cohort_month").select(
+        "cohort_month", "month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_customers", "active_customers", "channel_revenue")

@@ -126,3 +126,12 @@ def slice_facts(spark: SparkSession, folder: str, branch_id: int = 1,
     users = o.agg(F.count(F.lit(1)).alias("platform_users"),
                   F.count_if(F.col("funnel_state") != rules.state_buying).alias("open_opportunities"))
     return sales.crossJoin(users).select(F.lit(branch_id).alias("branch_id"), "*")
+
+
+def integration_backlog_by_supervisor(spark: SparkSession, folder: str,
+                                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Registered users waiting for integration per supervisor, with revenue."""
+    t = Tables(spark, folder)
+    return funnel.integration_backlog_by_supervisor(
+        opportunities_of(t, rules), model.fact_sales(t.movements, t.customers, rules),
+        t.supervisors, rules)

@@ -122,3 +122,13 @@ LEFT JOIN (SELECT seller_id, sum(amount) AS rev, count(DISTINCT customer_id) AS
            FROM fact_sales WHERE is_channel = 1 GROUP BY 1) f ON f.seller_id = d.seller_id
 LEFT JOIN (SELECT seller_id, count(*) AS n FROM opportunities
            WHERE funnel_state <> 'Integrated, buying' GROUP BY 1) o ON o.seller_id = d.seller_id"""
+
+INTEGRATION_BACKLOG_BY_SUPERVISOR_SQL = with_(PLATFORM_MODEL, """rev AS (SELECT customer_id, sum(amount) AS r FROM fact_sales GROUP BY 1),
+b AS (SELECT * FROM opportunities WHERE funnel_state = 'Not integrated'),
+u AS (SELECT supervisor_id, count(*) AS users, count(DISTINCT customer_id) AS customers FROM b GROUP BY 1),
+r AS (SELECT p.supervisor_id, CAST(coalesce(sum(rev.r), 0) AS DECIMAL(38,2)) AS backlog_revenue
+      FROM (SELECT DISTINCT supervisor_id, customer_id FROM b) p
+      LEFT JOIN rev ON rev.customer_id = p.customer_id GROUP BY 1)""") + """
+SELECT u.supervisor_id, s.supervisor_name, u.users, u.customers, r.backlog_revenue
+FROM u LEFT JOIN r ON r.supervisor_id IS NOT DISTINCT FROM u.supervisor_id
+LEFT JOIN supervisors s ON s.supervisor_id = u.supervisor_id"""

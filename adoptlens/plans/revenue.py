@@ -126,3 +126,17 @@ def supervisor_cycle_growth(spark: SparkSession, folder: str,
     """Channel revenue per supervisor and cycle against the previous cycle."""
     t = Tables(spark, folder)
     return periods.supervisor_cycle_growth(_fact(t, rules), t.sellers, rules)
+
+
+def channel_share_by_group_cycle(spark: SparkSession, folder: str,
+                                 rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Channel revenue, share and buyers per customer group and cycle."""
+    t = Tables(spark, folder)
+    dim = model.dim_customer(t.customers, t.cities, t.customer_groups, rules)
+    return measures.channel_share_by_group_cycle(_fact(t, rules), dim, rules)
+
+
+def first_channel_purchase_cohorts(spark: SparkSession, folder: str,
+                                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Channel buyers by month of first channel purchase, month by month."""
+    return periods.first_channel_purchase_cohorts(_fact(Tables(spark, folder), rules))

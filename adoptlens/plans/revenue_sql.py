@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the channel revenue reports."""
 
-from adoptlens.plans.sql_common import (FACT_SALES, PERIOD, cycle_label, cycle_year,
+from adoptlens.plans.sql_common import (DIM_CUSTOMER, FACT_SALES, PERIOD, cycle_label, cycle_year,
                                         month_of, pct, ratio, with_)
 
 _CH_REV = "coalesce(sum(CASE WHEN is_channel = 1 THEN amount END), 0)"
@@ -179,3 +179,22 @@ SELECT supervisor_id, cycle_start_year, channel_revenue, prior_channel_revenue,
        {pct('channel_revenue - prior_channel_revenue', 'prior_channel_revenue', out='DECIMAL(38,2)', zero=False)}
          AS growth_pct
 FROM p"""
+
+CHANNEL_SHARE_BY_GROUP_CYCLE_SQL = with_(FACT_SALES, DIM_CUSTOMER) + f"""
+SELECT group_name, cycle_label, revenue, channel_revenue,
+       {pct('channel_revenue', 'revenue')} AS channel_share_pct, channel_buyers
+FROM (SELECT d.group_name, {cycle_label('f.issued_on')} AS cycle_label, sum(f.amount) AS revenue,
+             coalesce(sum(CASE WHEN f.is_channel = 1 THEN f.amount END), 0) AS channel_revenue,
+             count(DISTINCT CASE WHEN f.is_channel = 1 THEN f.customer_id END) AS channel_buyers
+      FROM fact_sales f JOIN dim_customer d ON d.customer_id = f.customer_id
+      GROUP BY 1, 2) t"""
+
+FIRST_CHANNEL_PURCHASE_COHORTS_SQL = with_(FACT_SALES, f"""ch AS (
+  SELECT customer_id, {month_of('issued_on')} AS month, amount FROM fact_sales WHERE is_channel = 1)""",
+                                           """cohort AS (SELECT customer_id, min(month) AS cohort_month FROM ch GROUP BY 1)""") + """
+SELECT c.cohort_month, ch.month,
+       CAST(date_diff('month', c.cohort_month, ch.month) AS INTEGER) AS months_since,
+       (SELECT count(*) FROM cohort k WHERE k.cohort_month = c.cohort_month) AS cohort_customers,
+       count(DISTINCT ch.customer_id) AS active_customers, sum(ch.amount) AS channel_revenue
+FROM ch JOIN cohort c ON c.customer_id = ch.customer_id
+GROUP BY 1, 2"""

@@ -78,6 +78,9 @@ CASES = [
     (revenue.channel_buyer_flow, revenue_sql.CHANNEL_BUYER_FLOW_SQL),
     (revenue.channel_sales_by_seller, revenue_sql.CHANNEL_SALES_BY_SELLER_SQL),
     (revenue.channel_mix_by_layout, revenue_sql.CHANNEL_MIX_BY_LAYOUT_SQL),
+    (revenue.channel_share_by_group_cycle, revenue_sql.CHANNEL_SHARE_BY_GROUP_CYCLE_SQL),
+    (revenue.first_channel_purchase_cohorts, revenue_sql.FIRST_CHANNEL_PURCHASE_COHORTS_SQL),
+    (adoption.integration_backlog_by_supervisor, adoption_sql.INTEGRATION_BACKLOG_BY_SUPERVISOR_SQL),
 ]
 
 
