@@ -106,6 +106,12 @@ def opportunities(staged: DataFrame, customers: DataFrame, dim_customer: DataFra
         action.alias("action"), priority.alias("priority"))
 
 
+def eligible_base(opps: DataFrame) -> DataFrame:
+    """Platform users who are registered and not blocked: the denominator
+    of conversion rates.  A null status does not count as blocked."""
+    return opps.where((F.col("match_count") > 0) & ~F.coalesce(F.col("blocked") == 1, F.lit(False)))
+
+
 def _stage_counts(opps: DataFrame, rules: Rules) -> DataFrame:
     registered = F.col("match_count") > 0
     integrated = registered & (F.col("integrated") == 1)

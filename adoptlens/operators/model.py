@@ -41,6 +41,32 @@ def anchor_value(movements: DataFrame):
     return movements.agg(F.max("issued_at")).first()[0]
 
 
+def trailing_window(df: DataFrame, anchor: Column, ts: str = "issued_at",
+                    years: int = 2) -> DataFrame:
+    """Rows with `ts` at or after `anchor` minus `years` calendar years.
+
+    The anchor keeps its time of day: the interval is subtracted from the
+    timestamp, not from its date."""
+    return df.where(F.col(ts) >= anchor - F.expr(f"INTERVAL '{years}' YEAR"))
+
+
+def label_missing(df: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """Replace nulls in the given columns with a label; rows are never dropped."""
+    return df.select(*[F.coalesce(F.col(c), F.lit(labels[c])).alias(c) if c in labels else F.col(c)
+                       for c in df.columns])
+
+
+def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
+                   values: list[str]) -> DataFrame:
+    """Per key, the values of the row that is greatest by `order` (later
+    columns break ties).  A grouped maximum of a struct, so partial
+    aggregation collapses hot keys before the shuffle; ties on the whole
+    order fall to the greater values."""
+    top = F.max(F.struct(*[F.col(c) for c in order + values])).alias("_top")
+    return df.groupBy(*keys).agg(top).select(*keys, *[F.col(f"_top.{c}").alias(c)
+                                                      for c in order + values])
+
+
 def valid_sales(movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All-history valid sales: dated, not cancelled, of the sale kind.
 
@@ -61,9 +87,8 @@ def fact_sales(movements: DataFrame, customers: DataFrame,
     scalar subquery and the plan stays lazy."""
     anchor = movement_anchor(movements) if anchor is None else \
         F.lit(anchor).cast("timestamp_ntz")
-    window_start = anchor - F.expr(f"INTERVAL '{rules.window_years}' YEAR")
-    sales = (movements
-             .where(is_valid_sale(rules) & (F.col("issued_at") >= window_start))
+    sales = (trailing_window(movements.where(is_valid_sale(rules)), anchor, "issued_at",
+                             rules.window_years)
              .select(*MOVEMENT_COLUMNS)
              .dropDuplicates())
     keys = customers.select("customer_id", "tax_id").dropDuplicates(["customer_id"])

@@ -78,7 +78,10 @@ def action_plan(spark: SparkSession, folder: str, target: str | None = None,
     """The sorted work list, also handed out as one CSV extract per
     supervisor (null owners in their own extract) under `target`."""
     t = Tables(spark, folder)
-    plan = funnel.action_plan(opportunities_of(t, rules), t.sellers, t.supervisors, rules)
+    job_dir(spark, "action_plan")  # makes sure the shared checkpoint folder is set
+    # Checkpointed once: the extracts and the returned list come from the same
+    # rows, and the long join lineage is cut.
+    plan = funnel.action_plan(opportunities_of(t, rules), t.sellers, t.supervisors, rules).checkpoint()
     export_action_plan(spark, plan, target or job_dir(spark, "action_plan"))
     return plan
 

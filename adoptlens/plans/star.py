@@ -112,6 +112,13 @@ def model_tables(spark: SparkSession, folder: str,
     }
 
 
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Publish each table for SQL users under its name, replacing older
+    definitions."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
 def build_star_schema(spark: SparkSession, folder: str, target: str | None = None,
                       loaded_at: dt.datetime | None = None,
                       rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -130,10 +137,9 @@ def build_star_schema(spark: SparkSession, folder: str, target: str | None = Non
             df = model.dim_calendar(written["fact_sales"], rules)
         path = store.write_version(df, f"{target}/{name}")
         written[name] = spark.read.parquet(path)
-        written[name].createOrReplaceTempView(name)
     stamp = prep.refresh_stamp(Tables(spark, folder).movements, loaded_at)
-    spark.read.parquet(store.write_version(stamp, f"{target}/refresh_stamp")) \
-        .createOrReplaceTempView("refresh_stamp")
+    stamp = spark.read.parquet(store.write_version(stamp, f"{target}/refresh_stamp"))
+    register_views({**written, "refresh_stamp": stamp})
     counts = [written[n].agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(n).alias("table_name"), "rows") for n in MODEL_TABLES]
     out = counts[0]

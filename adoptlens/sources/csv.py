@@ -29,3 +29,10 @@ def export_frame(df: DataFrame, money: tuple[str, ...] = (), digits: int = 4) ->
     dropped and money columns rounded."""
     keep = [c for c in df.columns if not c.startswith("_")]
     return df.select(*[F.round(F.col(c), digits).alias(c) if c in money else F.col(c) for c in keep])
+
+
+def export_partitioned(df: DataFrame, path: str, by: list[str], **options: str) -> None:
+    """One CSV extract folder per value of `by` (nulls get their own), rows
+    of each value written by the tasks that hold them, with no global sort."""
+    opts = {**CSV_OPTIONS, **options}
+    df.repartition(*by).write.mode("errorifexists").partitionBy(*by).options(**opts).csv(path)

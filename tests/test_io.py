@@ -191,3 +191,11 @@ def test_literal_anchor_reaches_the_scan_and_changes_nothing(spark, odd_folder):
     assert sorted(map(tuple, fixed.collect())) == sorted(map(tuple, lazy.collect()))
     plan = fixed._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(issued_at" in plan
+
+
+def test_partitioned_export_writes_one_folder_per_value(spark, scratch):
+    from adoptlens.sources.csv import export_partitioned
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "owner long, v string")
+    export_partitioned(df, f"{scratch}/x", ["owner"])
+    folders = sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/x/owner=*"))
+    assert folders == ["owner=1", "owner=__HIVE_DEFAULT_PARTITION__"]

@@ -273,3 +273,18 @@ def test_bridge_and_customers_by_branch(spark):
     assert (g.rows, g.customers, g.excess, g.unlinked) == (3, 2, 1, 1)
     by = {(r.branch, r.is_total): r.customers for r in quality.customers_by_branch(bridge).collect()}
     assert by == {("Head office", 0): 1, ("Branch", 0): 1, ("No linked branch", 0): 1, (None, 1): 2}
+
+
+def test_latest_per_key_and_label_missing(spark):
+    df = spark.createDataFrame([(1, 5, 9, "a"), (1, 5, 12, "b"), (1, 4, 99, "c"), (2, None, 1, None)],
+                               "k long, t long, n long, v string")
+    got = {r.k: (r.t, r.n, r.v) for r in model.latest_per_key(df, ["k"], ["t", "n"], ["v"]).collect()}
+    assert got[1] == (5, 12, "b")
+    labelled = model.label_missing(df, {"v": "none"}).where("k = 2").first()
+    assert labelled.v == "none" and labelled.t is None
+
+
+def test_eligible_base_keeps_registered_unblocked_users(spark):
+    opps = spark.createDataFrame([(1, 0), (1, 1), (1, None), (0, None)],
+                                 "match_count long, blocked int")
+    assert funnel.eligible_base(opps).count() == 2
