@@ -1,11 +1,14 @@
 """Maintain monthly revenue, channel revenue and channel buyers from an
 invoice stream.
 
-Valid sales of known customers (a stream-static join) are de-duplicated in
-the state store, so a re-exported row counts once however late it comes,
-and summed per (month, customer).  Each micro-batch appends the changed
-(month, customer) totals to a batch log and then refreshes the months it
-touched in a monthly log.  A late invoice therefore updates its own month.
+Valid sales are de-duplicated in the state store, so a re-exported row
+counts once however late it comes, and summed per (month, customer); the
+partial aggregation before the state shuffle collapses a hot customer.  Each
+micro-batch keeps the changed (month, customer) totals of known customers
+(a batch join, where adaptive execution and the broadcast size check apply;
+customer is a grouping key, so filtering after the sum is exact), appends
+them to a batch log, and refreshes the months it touched in a monthly log.
+A late invoice therefore updates its own month.
 """
 
 from __future__ import annotations
@@ -32,13 +35,10 @@ MONTHLY = T.StructType([
     T.StructField("channel_buyers", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
-def customer_month_totals(movements: DataFrame, customers: DataFrame,
-                          rules: Rules = DEFAULT_RULES) -> DataFrame:
+def customer_month_totals(movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per (month, customer): revenue, channel revenue and channel rows of
-    distinct valid sales of known customers."""
-    known = customers.select("customer_id").distinct()
-    sales = lookup(movements.where(is_valid_sale(rules)).select(*MOVEMENT_COLUMNS),
-                   known, "customer_id", "left_semi", rules).dropDuplicates()
+    distinct valid sales."""
+    sales = movements.where(is_valid_sale(rules)).select(*MOVEMENT_COLUMNS).dropDuplicates()
     ch = is_channel("layout", rules)
     return (sales.groupBy(F.trunc(F.to_date("issued_at"), "month").alias("month"), "customer_id")
             .agg(total(to_cents("amount")).alias("revenue"),
@@ -67,8 +67,11 @@ def start(spark: SparkSession, source: str, customers: DataFrame, target: str,
     changes = BatchLog(spark, f"{target}/customer_month")
     monthly = BatchLog(spark, f"{target}/monthly")
 
+    known = customers.select("customer_id").distinct()
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows = lookup(batch, known, "customer_id", "left_semi", rules) \
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
         changes.write(rows, batch_id, sort_by=("month",))
         if monthly.has(batch_id):
             return
@@ -80,7 +83,7 @@ def start(spark: SparkSession, source: str, customers: DataFrame, target: str,
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         monthly.write(refreshed, batch_id)
 
-    writer = (customer_month_totals(stream, customers, rules).writeStream.outputMode("update")
+    writer = (customer_month_totals(stream, rules).writeStream.outputMode("update")
               .option("checkpointLocation", f"{target}/checkpoint")
               .foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer
