@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,3 +154,29 @@ def customers_by_branch(spark: SparkSession, folder: str, rules: Rules = DEFAULT
     from adoptlens.operators import quality
     t = Tables(spark, folder)
     return quality.customers_by_branch(model.bridge_customer_branch(t.customers, t.seller_links, rules))
+
+
+@dataclass(frozen=True)
+class StarSchema:
+    """The published model: dimensions and both purchase tables.
+
+    Reports can run on a stored model instead of recomputing the fact from
+    raw movements each time; `anchor_day` comes from the refresh stamp."""
+    dim_customer: DataFrame
+    dim_seller: DataFrame
+    dim_branch: DataFrame
+    bridge_customer_branch: DataFrame
+    fact_sales: DataFrame
+    last_purchase: DataFrame
+    dim_calendar: DataFrame
+    refresh_stamp: DataFrame
+
+    def anchor_day(self):
+        return F.to_date(self.refresh_stamp.agg(F.max("data_through")).scalar())
+
+
+def load_star_schema(spark: SparkSession, target: str | None = None) -> StarSchema:
+    """The newest complete version of each model table under `target`."""
+    target = target or job_dir(spark, "star_schema")
+    tables = {n: store.read_current(spark, f"{target}/{n}") for n in MODEL_TABLES + ("refresh_stamp",)}
+    return StarSchema(**tables)

@@ -199,3 +199,13 @@ def test_partitioned_export_writes_one_folder_per_value(spark, scratch):
     export_partitioned(df, f"{scratch}/x", ["owner"])
     folders = sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/x/owner=*"))
     assert folders == ["owner=1", "owner=__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_reports_run_on_the_stored_model(spark, scratch, small_folder):
+    from adoptlens.operators import measures
+    from adoptlens.plans import star
+    star.build_star_schema(spark, small_folder, target=f"{scratch}/model")
+    stored = star.load_star_schema(spark, f"{scratch}/model")
+    from_store = measures.channel_by_period(stored.fact_sales, stored.anchor_day())
+    from_raw = revenue.channel_by_period(spark, small_folder)
+    assert sorted(map(tuple, from_store.collect())) == sorted(map(tuple, from_raw.collect()))
