@@ -28,9 +28,10 @@ def _movement_source(spark: SparkSession, folder: str) -> tuple[str, str | None]
     return folder, p.getName()
 
 
-def _state_dir(spark: SparkSession, job: str, source: str) -> str:
-    # One state folder per source, so two data folders never share state.
-    return f"{job_dir(spark, job)}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
+def _state_dir(spark: SparkSession, job: str, source: str, version: str) -> str:
+    # One state folder per source and plan version, so two data folders never
+    # share state and a changed plan never resumes an old checkpoint.
+    return f"{job_dir(spark, job)}/v{version}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
 
 
 def stream_last_purchase(spark: SparkSession, folder: str, target: str | None = None,
@@ -38,7 +39,8 @@ def stream_last_purchase(spark: SparkSession, folder: str, target: str | None =
     """Process the movement files not yet seen and return the stored
     last-sale table."""
     source, glob = _movement_source(spark, folder)
-    target = target or _state_dir(spark, "stream_last_purchase", table_path(folder, "movements"))
+    target = target or _state_dir(spark, "stream_last_purchase", table_path(folder, "movements"),
+                                  last_purchase.STATE_VERSION)
     last_purchase.start(spark, source, target, rules, file_glob=glob).awaitTermination()
     return last_purchase.result(spark, target)
 
@@ -49,7 +51,7 @@ def stream_monthly_channel_trend(spark: SparkSession, folder: str, target: str |
     monthly table."""
     source, glob = _movement_source(spark, folder)
     target = target or _state_dir(spark, "stream_monthly_channel_trend",
-                                  table_path(folder, "movements"))
+                                  table_path(folder, "movements"), monthly_trend.STATE_VERSION)
     customers = Tables(spark, folder).customers
     monthly_trend.start(spark, source, customers, target, rules, file_glob=glob).awaitTermination()
     return monthly_trend.result(spark, target)

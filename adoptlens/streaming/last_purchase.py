@@ -24,6 +24,11 @@ LOG_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()),
                            T.StructField("any", _SALE), T.StructField("channel", _SALE)])
 
 
+# Version of the stateful plan.  A changed plan starts from a fresh checkpoint
+# instead of resuming state it cannot read.
+STATE_VERSION = "1"
+
+
 def movement_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
                     file_glob: str | None = None) -> DataFrame:
     """Movements appended as Parquet files to folder `source`, as a stream."""

@@ -35,6 +35,11 @@ MONTHLY = T.StructType([
     T.StructField("channel_buyers", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
+# Version of the stateful plan.  A changed plan starts from a fresh checkpoint
+# instead of resuming state it cannot read.
+STATE_VERSION = "2"
+
+
 def customer_month_totals(movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per (month, customer): revenue, channel revenue and channel rows of
     distinct valid sales."""
