@@ -14,6 +14,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -37,6 +38,18 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+def _number_text(value: str) -> str:
+    """A numeric cell as plain text: whole numbers without '.0' or exponent
+    (a tax ID typed as a number keeps all its digits), others in fixed point."""
+    try:
+        d = Decimal(value)
+    except InvalidOperation:
+        return value
+    if d == d.to_integral_value():
+        return str(int(d))
+    return format(d.normalize(), "f")
+
+
 def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
@@ -77,8 +90,8 @@ def decode_workbook(content: bytes, sheet: str | None = None) -> list[list[str |
                 value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
             else:
                 value = v.text if v is not None else None
-                if value is not None and kind is None and re.fullmatch(r"-?[0-9]+\.0", value):
-                    value = value[:-2]
+                if value is not None and kind in (None, "n"):
+                    value = _number_text(value)
             values[idx] = None if value == "" else value
         width = max(values) + 1 if values else 0
         rows.append([values.get(i) for i in range(width)])

@@ -32,14 +32,16 @@ def test_workbook_folder_reads_all_workbooks_and_skips_other_files(spark, scratc
     write_xlsx(f"{scratch}/export_go.xlsx", [
         HEADER,
         [11222333000181, "CLÍNICA TRÊS", "Goiânia", "GO", "Sim", "SIM"],
+        [1.1222333000181e13, "CLÍNICA QUATRO", "Anápolis", "GO", "Sim", "Não"],
     ])
     with open(f"{scratch}/notes.csv", "w") as fh:
         fh.write("CNPJ,Nome\n1,x\n")
     raw = read_workbook_folder(spark, scratch)
     rows = sorted(raw.collect(), key=lambda r: r.platform_name)
-    assert [r.platform_name for r in rows] == ["CLÍNICA TRÊS", "DROGARIA DOIS", "FARMÁCIA UM"]
-    assert rows[1].platform_city is None
-    assert rows[0].raw_tax_id == "11222333000181"
+    assert [r.platform_name for r in rows] == ["CLÍNICA QUATRO", "CLÍNICA TRÊS", "DROGARIA DOIS",
+                                               "FARMÁCIA UM"]
+    assert rows[2].platform_city is None
+    assert rows[0].raw_tax_id == rows[1].raw_tax_id == "11222333000181"
     assert {r.source_file for r in rows} == {"export_mg.xlsx", "export_go.xlsx"}
     staged = loading.load_platform_workbooks(spark, scratch, f"{scratch}/staged")
     got = {r.platform_name: (r.tax_id, r.platform_state, r.integrated) for r in staged.collect()}

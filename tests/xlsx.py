@@ -49,6 +49,9 @@ def write_xlsx(path: str, rows: list[list], sheet: str = "Relatorio", inline_eve
             ref = f"{_col(c)}{r}"
             if v is None:
                 continue
+            if isinstance(v, float) and v >= 1e12:
+                cells.append(f'<c r="{ref}"><v>{v:.13E}</v></c>')  # exponent form
+                continue
             if isinstance(v, (int, float)):
                 cells.append(f'<c r="{ref}"><v>{v}</v></c>')
                 continue
