@@ -15,7 +15,7 @@ from adoptlens.operators import funnel, quality
 from adoptlens.rules import DEFAULT_RULES, Rules
 from adoptlens.session import job_dir
 from adoptlens.sources import store
-from adoptlens.sources.csv import load_csv
+from adoptlens.sources.csv_files import load_csv
 from adoptlens.sources.schemas import ERP_TABLES
 from adoptlens.sources.tables import Tables
 from adoptlens.sources.workbooks import read_workbook_folder

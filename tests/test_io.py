@@ -10,7 +10,7 @@ import duckdb
 from adoptlens.operators import model
 from adoptlens.plans import adoption, loading, prep, revenue, streams
 from adoptlens.sources import store
-from adoptlens.sources.csv import load_csv
+from adoptlens.sources.csv_files import load_csv
 from adoptlens.sources.schemas import MOVEMENTS
 from adoptlens.sources.workbooks import read_workbook_folder
 from adoptlens.streaming import last_purchase as stream_lp
@@ -196,7 +196,7 @@ def test_literal_anchor_reaches_the_scan_and_changes_nothing(spark, odd_folder):
 
 
 def test_partitioned_export_writes_one_folder_per_value(spark, scratch):
-    from adoptlens.sources.csv import export_partitioned
+    from adoptlens.sources.csv_files import export_partitioned
     df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "owner long, v string")
     export_partitioned(df, f"{scratch}/x", ["owner"])
     folders = sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/x/owner=*"))
