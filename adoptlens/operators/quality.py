@@ -222,10 +222,15 @@ def reconcile_totals(customers: DataFrame, sellers: DataFrame, links: DataFrame,
 
     known_links = links.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
     bridge_control = count(known_links) + count(link_orphans(customers, links))
-    by_seller = (fact.groupBy("seller_id").agg(total("amount").alias("rev"))
-                 .join(sellers.select("seller_id").distinct(), "seller_id", "left_semi")
-                 .agg(total("rev").alias("v")).scalar())
-    fact_total = fact.agg(total("amount").alias("v")).scalar()
+    # One pass over the fact: revenue per seller (partially aggregated),
+    # flagged by whether the seller is in the master, gives both totals.
+    known = sellers.select("seller_id").distinct().withColumn("_known", F.lit(True))
+    per_seller = fact.groupBy("seller_id").agg(total("amount").alias("rev")) \
+        .join(known, "seller_id", "left")
+    totals = per_seller.agg(total(F.when(F.col("_known"), F.col("rev"))).alias("by_seller"),
+                            total("rev").alias("all"))
+    both = totals.select(F.struct("by_seller", "all").alias("t")).scalar()
+    by_seller, fact_total = both["by_seller"], both["all"]
     spark = fact.sparkSession
     checks = [("dim_customer_rows", count(dim_customer), count(customers)),
               ("dim_seller_rows", count(dim_seller), count(sellers)),
