@@ -97,11 +97,12 @@ def refresh_stamp(spark: SparkSession, folder: str, loaded_at: dt.datetime | Non
     return prep.refresh_stamp(Tables(spark, folder).movements, loaded_at)
 
 
-def model_tables(spark: SparkSession, folder: str,
-                 rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """The seven model tables as lazy DataFrames."""
-    t = Tables(spark, folder)
-    fact = model.fact_sales(t.movements, t.customers, rules)
+def model_tables(spark: SparkSession, folder: str | Tables,
+                 rules: Rules = DEFAULT_RULES, anchor=None) -> dict[str, DataFrame]:
+    """The seven model tables as lazy DataFrames, from a data folder or from
+    given tables; `anchor` optionally fixes the sales window end."""
+    t = folder if isinstance(folder, Tables) else Tables(spark, folder)
+    fact = model.fact_sales(t.movements, t.customers, rules, anchor=anchor)
     return {
         "dim_customer": model.dim_customer(t.customers, t.cities, t.customer_groups, rules),
         "dim_seller": model.dim_seller(t.sellers, t.supervisors, rules),
@@ -120,9 +121,9 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def build_star_schema(spark: SparkSession, folder: str, target: str | None = None,
+def build_star_schema(spark: SparkSession, folder: str | Tables, target: str | None = None,
                       loaded_at: dt.datetime | None = None,
-                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+                      rules: Rules = DEFAULT_RULES, anchor=None) -> DataFrame:
     """Refresh the star schema from the raw tables and publish it.
 
     Each table is written as a new complete version under `target` (default:
@@ -130,7 +131,8 @@ def build_star_schema(spark: SparkSession, folder: str, target: str | None = Non
     replacing older definitions.  The calendar is built from the written fact,
     so the fact is computed once.  Returns the row count of each table."""
     target = target or job_dir(spark, "star_schema")
-    tables = model_tables(spark, folder, rules)
+    t = folder if isinstance(folder, Tables) else Tables(spark, folder)
+    tables = model_tables(spark, t, rules, anchor=anchor)
     written: dict[str, DataFrame] = {}
     for name in MODEL_TABLES:
         df = tables[name]
@@ -138,7 +140,7 @@ def build_star_schema(spark: SparkSession, folder: str, target: str | None = Non
             df = model.dim_calendar(written["fact_sales"], rules)
         path = store.write_version(df, f"{target}/{name}")
         written[name] = spark.read.parquet(path)
-    stamp = prep.refresh_stamp(Tables(spark, folder).movements, loaded_at)
+    stamp = prep.refresh_stamp(t.movements, loaded_at)
     stamp = spark.read.parquet(store.write_version(stamp, f"{target}/refresh_stamp"))
     register_views({**written, "refresh_stamp": stamp})
     counts = [written[n].agg(F.count(F.lit(1)).alias("rows"))
@@ -149,13 +151,6 @@ def build_star_schema(spark: SparkSession, folder: str, target: str | None = Non
     return out
 
 
-def customers_by_branch(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Distinct customers per branch of the bridge, plus the overall total."""
-    from adoptlens.operators import quality
-    t = Tables(spark, folder)
-    return quality.customers_by_branch(model.bridge_customer_branch(t.customers, t.seller_links, rules))
-
-
 @dataclass(frozen=True)
 class StarSchema:
     """The published model: dimensions and both purchase tables.

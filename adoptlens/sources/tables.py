@@ -30,13 +30,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazily opened raw tables of a folder."""
+    """Lazily opened raw tables of a folder, or of DataFrames given by name
+    (for example tables a load job has just written)."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None,
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.frames = frames or {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, frames: dict[str, DataFrame],
+           folder: str | None = None) -> "Tables":
+        """Tables taken from `frames`; names not given are read from `folder`."""
+        return cls(spark, folder, frames)
 
     def _read(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        if self.folder is None:
+            raise KeyError(f"table {name} was not given")
         return read_table(self.spark, self.folder, name)
 
     @cached_property

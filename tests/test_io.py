@@ -211,3 +211,19 @@ def test_reports_run_on_the_stored_model(spark, scratch, small_folder):
     from_store = measures.channel_by_period(stored.fact_sales, stored.anchor_day())
     from_raw = revenue.channel_by_period(spark, small_folder)
     assert sorted(map(tuple, from_store.collect())) == sorted(map(tuple, from_raw.collect()))
+
+
+def test_refresh_all_matches_the_separate_jobs(spark, scratch, odd_folder):
+    from adoptlens.plans import refresh, star
+    out = {(r.stage, r.table_name): r.rows
+           for r in refresh.refresh_all(spark, odd_folder, target=f"{scratch}/r").collect()}
+    model_counts = {r.table_name: r.rows for r in
+                    star.build_star_schema(spark, odd_folder, target=f"{scratch}/m").collect()}
+    for name, rows in model_counts.items():
+        assert out[("model", name)] == rows, name
+    assert out[("adoption", "opportunities")] == adoption.opportunities(spark, odd_folder).count()
+    assert out[("raw", "movements")] == spark.read.parquet(f"{odd_folder}/movements.parquet").count()
+    stored_fact = star.load_star_schema(spark, f"{scratch}/r/model").fact_sales
+    assert sorted(map(tuple, stored_fact.collect())) == \
+        sorted(map(tuple, star.fact_sales(spark, odd_folder).collect()))
+    assert glob.glob(f"{scratch}/r/action_plan/v=*/supervisor_id=*")
