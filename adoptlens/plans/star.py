@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adoptlens.operators import model, prep
+from adoptlens.operators import model, prep, quality
 from adoptlens.rules import DEFAULT_RULES, Rules
 from adoptlens.session import job_dir
 from adoptlens.sources import store
@@ -97,6 +97,12 @@ def refresh_stamp(spark: SparkSession, folder: str, loaded_at: dt.datetime | Non
     return prep.refresh_stamp(Tables(spark, folder).movements, loaded_at)
 
 
+def customers_by_branch(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Distinct customers per branch of the bridge, plus the overall total."""
+    t = Tables(spark, folder)
+    return quality.customers_by_branch(model.bridge_customer_branch(t.customers, t.seller_links, rules))
+
+
 def model_tables(spark: SparkSession, folder: str | Tables,
                  rules: Rules = DEFAULT_RULES, anchor=None) -> dict[str, DataFrame]:
     """The seven model tables as lazy DataFrames, from a data folder or from
