@@ -36,6 +36,11 @@ def channel_flag(layout: str | Column = "layout", rules: Rules = DEFAULT_RULES)
     return is_channel(layout, rules).cast("int")
 
 
+def channel_row() -> Column:
+    """True for sales-fact rows of the digital channel (is_channel = 1)."""
+    return F.col("is_channel") == 1
+
+
 def decode(c: str | Column, mapping, default: str | None, null_label: str | None = None) -> Column:
     """Map codes to labels; unknown codes get `default`, null gets `null_label`
     (or `default` when no null label is given)."""

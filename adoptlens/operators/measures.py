@@ -12,17 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptlens.functions.calendar import cycle_label, cycle_start_year, month_start
+from adoptlens.functions.codes import channel_row
 from adoptlens.functions.money import TOTAL, pct, ratio, total, total_where
 from adoptlens.operators.joins import lookup
 from adoptlens.rules import DEFAULT_RULES, Rules
 
 
-
-def channel_row() -> Column:
-    """True for fact rows of the digital channel."""
-    return F.col("is_channel") == 1
-
-
 def channel_buyers() -> Column:
     """Distinct customers among channel rows."""
     return F.count_distinct(F.when(channel_row(), F.col("customer_id")))

@@ -8,21 +8,16 @@ cannot shift a comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptlens.functions.calendar import cycle_month_no, cycle_start_year, month_start
+from adoptlens.functions.codes import channel_row
 from adoptlens.functions.money import TOTAL, pct, total, total_where
 from adoptlens.operators.joins import lookup
 from adoptlens.rules import DEFAULT_RULES, Rules
 
 
-
-def channel_row() -> Column:
-    """True for fact rows of the digital channel."""
-    return F.col("is_channel") == 1
-
-
 def month_spine(fact: DataFrame) -> DataFrame:
     """Every month, as its first day, from the fact's first month to its last."""
     bounds = fact.agg(month_start(F.min("issued_on")).alias("_lo"),
