@@ -1,10 +1,14 @@
-"""An idempotent, restart-safe log of micro-batch outputs.
+"""An idempotent, restart-safe log of micro-batch outputs, with compaction.
 
 Each micro-batch writes its rows to a fresh folder named after its batch id;
 Spark marks the folder complete with `_SUCCESS` only after all tasks commit.
 A batch replayed after a crash finds its complete folder and writes nothing,
 and a folder left incomplete by a crash is never read.  Together with the
 query's checkpoint this gives exactly-once results without deleting files.
+
+Compaction folds every batch up to some id into a snapshot folder; readers
+then take the newest complete snapshot plus the batches after it, so reads
+stay proportional to recent changes.  Folded batch folders are left in place.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _complete(self) -> dict[int, str]:
+    def _complete(self, prefix: str = "batch=") -> dict[int, str]:
         fs, root = _fs(self.spark, self.root)
         if not fs.exists(root):
             return {}
@@ -29,7 +33,7 @@ class BatchLog:
         found: dict[int, str] = {}
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if not status.isDirectory() or not name.startswith("batch="):
+            if not status.isDirectory() or not name.startswith(prefix):
                 continue
             if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 continue
@@ -52,13 +56,41 @@ class BatchLog:
             f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
         return True
 
+    def snapshot(self) -> tuple[int, str] | None:
+        """Newest complete snapshot: (last folded batch id, folder)."""
+        snaps = self._complete("snapshot=")
+        if not snaps:
+            return None
+        last = max(snaps)
+        return last, snaps[last]
+
     def paths(self, upto: int | None = None) -> list[str]:
-        """One complete folder per batch id, in batch order."""
+        """The newest snapshot (if any) and one complete folder per later
+        batch id, in batch order."""
+        snap = self.snapshot()
+        after = snap[0] if snap else -1
         done = self._complete()
-        return [done[b] for b in sorted(done) if upto is None or b <= upto]
+        batches = [done[b] for b in sorted(done) if b > after and (upto is None or b <= upto)]
+        return ([snap[1]] if snap else []) + batches
 
     def read(self, schema) -> DataFrame:
         paths = self.paths()
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def compact(self, schema, fold) -> int | None:
+        """Write `fold(current rows)` as a snapshot of every batch so far and
+        return the last folded batch id.  `fold` must return rows of the log
+        schema that read the same as the rows it was given."""
+        done = self._complete()
+        if not done:
+            return None
+        last = max(done)
+        snap = self.snapshot()
+        if snap and snap[0] >= last:
+            return snap[0]
+        rows = self.spark.read.schema(schema).parquet(*self.paths(upto=last))
+        fold(rows).write.mode("errorifexists").parquet(
+            f"{self.root}/snapshot={last:012d}-{uuid.uuid4().hex[:8]}")
+        return last

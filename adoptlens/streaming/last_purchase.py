@@ -74,3 +74,11 @@ def result(spark: SparkSession, target: str) -> DataFrame:
                          F.col("a.invoice_no").alias("any_last_invoice"),
                          F.col("c.issued_at").alias("channel_last_issued_at"),
                          F.col("c.invoice_no").alias("channel_last_invoice"))
+
+
+def compact(spark: SparkSession, target: str) -> int | None:
+    """Fold the batch log into one row per customer."""
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(F.max("any").alias("any"),
+                                               F.max("channel").alias("channel"))
+    return BatchLog(spark, f"{target}/log").compact(LOG_SCHEMA, fold)

@@ -101,3 +101,10 @@ def result(spark: SparkSession, target: str) -> DataFrame:
     return _latest(log, ["month"]).select(
         "month", F.col("revenue").cast(TOTAL), F.col("channel_revenue").cast(TOTAL),
         "channel_buyers")
+
+
+def compact(spark: SparkSession, target: str) -> None:
+    """Fold both logs: the latest totals per (month, customer) and per month."""
+    BatchLog(spark, f"{target}/customer_month").compact(
+        CUSTOMER_MONTH, lambda rows: _latest(rows, ["month", "customer_id"]))
+    BatchLog(spark, f"{target}/monthly").compact(MONTHLY, lambda rows: _latest(rows, ["month"]))
