@@ -267,3 +267,26 @@ def channel_share_by_group_cycle(fact: DataFrame, dim_customer: DataFrame,
     return agg.select("group_name", "cycle_label", "revenue", "channel_revenue",
                       pct("channel_revenue", "revenue").alias("channel_share_pct"),
                       "channel_buyers")
+
+
+def seller_portfolio_concentration(fact: DataFrame, sellers_dim: DataFrame,
+                                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per credited seller: customers, revenue, the largest customer's share
+    and the Herfindahl index of customer revenue shares (0-10000; 10000 is a
+    single-customer portfolio).
+
+    Invoices are reduced to (seller, customer) totals first; the shares are
+    computed on those rows, so no step sees raw invoices of one seller."""
+    per_customer = fact.groupBy("seller_id", "customer_id").agg(total("amount").alias("_rev"))
+    per_seller = per_customer.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("customers"), total("_rev").alias("revenue"),
+        F.max("_rev").alias("_top"),
+        F.sum(F.col("_rev") * F.col("_rev")).alias("_sq"))
+    names = sellers_dim.select("seller_id", "seller_name")
+    df = lookup(per_seller, names, "seller_id", "left", rules)
+    # Herfindahl index in points: 10000 x sum(share^2) = 10000 x sum(rev^2) / revenue^2.
+    hhi = ratio(F.col("_sq"), F.col("revenue") * F.col("revenue"), factor=10000,
+                num_scale=4, den_scale=4)
+    return df.select("seller_id", "seller_name", "customers", "revenue",
+                     pct("_top", "revenue").alias("top_customer_share_pct"),
+                     hhi.alias("concentration_index"))

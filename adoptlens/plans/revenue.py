@@ -140,3 +140,11 @@ def first_channel_purchase_cohorts(spark: SparkSession, folder: str,
                                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Channel buyers by month of first channel purchase, month by month."""
     return periods.first_channel_purchase_cohorts(_fact(Tables(spark, folder), rules))
+
+
+def seller_portfolio_concentration(spark: SparkSession, folder: str,
+                                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How much each seller's fact revenue depends on few customers."""
+    t = Tables(spark, folder)
+    sellers = model.dim_seller(t.sellers, t.supervisors, rules)
+    return measures.seller_portfolio_concentration(_fact(t, rules), sellers, rules)

@@ -198,3 +198,14 @@ SELECT c.cohort_month, ch.month,
        count(DISTINCT ch.customer_id) AS active_customers, sum(ch.amount) AS channel_revenue
 FROM ch JOIN cohort c ON c.customer_id = ch.customer_id
 GROUP BY 1, 2"""
+
+SELLER_PORTFOLIO_CONCENTRATION_SQL = with_(FACT_SALES, """pc AS (
+  SELECT seller_id, customer_id, sum(amount) AS rev FROM fact_sales GROUP BY 1, 2)""", """ps AS (
+  SELECT seller_id, count(*) AS customers, sum(rev) AS revenue, max(rev) AS top,
+         sum(rev * rev) AS sq
+  FROM pc GROUP BY 1)""") + f"""
+SELECT ps.seller_id, s.seller_name, ps.customers, ps.revenue,
+       {pct('ps.top', 'ps.revenue')} AS top_customer_share_pct,
+       {ratio('ps.sq', 'ps.revenue * ps.revenue', factor=10000, num_scale=4, den_scale=4)}
+         AS concentration_index
+FROM ps LEFT JOIN sellers s ON s.seller_id = ps.seller_id"""

@@ -81,6 +81,7 @@ CASES = [
     (revenue.channel_share_by_group_cycle, revenue_sql.CHANNEL_SHARE_BY_GROUP_CYCLE_SQL),
     (revenue.first_channel_purchase_cohorts, revenue_sql.FIRST_CHANNEL_PURCHASE_COHORTS_SQL),
     (adoption.integration_backlog_by_supervisor, adoption_sql.INTEGRATION_BACKLOG_BY_SUPERVISOR_SQL),
+    (revenue.seller_portfolio_concentration, revenue_sql.SELLER_PORTFOLIO_CONCENTRATION_SQL),
 ]
 
 
