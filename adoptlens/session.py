@@ -23,6 +23,22 @@ SCALE_SETTINGS = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 1024,
+                           minimum: int = 200) -> int:
+    """Initial shuffle partitions for a job whose largest shuffle reads
+    `input_bytes`: about `target_bytes` per partition.  Adaptive execution
+    then coalesces small partitions and splits skewed ones."""
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
+# State store for streams with large state (the monthly stream keeps every
+# distinct valid row it has seen, since late rows of any age must count once).
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "adoptlens",
                   shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
     """A session with the settings the jobs are tuned for."""
