@@ -58,13 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     Jobs keep their written tables, stream checkpoints and lineage cuts
-    under it, so every executor and a restarted driver can reach them."""
+    under it, so every executor and a restarted driver can reach them.  When
+    the setting is absent, a folder under the session's warehouse directory
+    (the other location a cluster configures) takes its place; the answer is
+    the same on every call, so streams find their state after a restart."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.getCheckpointDir()
-        root = jdir.get() if jdir.isPresent() else None
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_adoptlens_shared"
     if not _has_context_dir(spark):
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -22,8 +22,9 @@ def spark():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adoptlens-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) \
+            and not session.sparkContext._jsc.getCheckpointDir().isPresent():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adoptlens-ckpt-"))
     yield session
 
 
