@@ -233,3 +233,14 @@ def test_refresh_all_matches_the_separate_jobs(spark, scratch, odd_folder):
     assert sorted(map(tuple, stored_fact.collect())) == \
         sorted(map(tuple, star.fact_sales(spark, odd_folder).collect()))
     assert glob.glob(f"{scratch}/r/action_plan/v=*/supervisor_id=*")
+
+
+def test_command_line_runs_a_report(spark, scratch, small_folder, capsys):
+    from adoptlens import cli
+    assert "channel_by_period" in cli.reports() and "fact_sales" in cli.reports()
+    assert cli.main(["report", "channel_by_period", "--data", small_folder,
+                     "--out", f"{scratch}/cbp"]) == 0
+    written = store.read_current(spark, f"{scratch}/cbp")
+    assert sorted(map(tuple, written.collect())) == \
+        sorted(map(tuple, revenue.channel_by_period(spark, small_folder).collect()))
+    assert "wrote" in capsys.readouterr().out
