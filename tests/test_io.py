@@ -244,3 +244,19 @@ def test_command_line_runs_a_report(spark, scratch, small_folder, capsys):
     assert sorted(map(tuple, written.collect())) == \
         sorted(map(tuple, revenue.channel_by_period(spark, small_folder).collect()))
     assert "wrote" in capsys.readouterr().out
+
+
+def test_csv_extracts_load_like_the_parquet_tables(spark, scratch, odd_folder):
+    from adoptlens.sources.csv_files import CSV_OPTIONS
+    from adoptlens.sources.schemas import ERP_TABLES
+    for spec in ERP_TABLES:
+        df = spark.read.parquet(f"{odd_folder}/{spec.name}.parquet")
+        df.write.options(**CSV_OPTIONS).csv(f"{scratch}/extracts/{spec.name}.csv")
+    from_csv = {r.table_name: tuple(r) for r in
+                loading.load_erp_csv(spark, f"{scratch}/extracts", f"{scratch}/raw_csv").collect()}
+    from_parquet = {r.table_name: tuple(r) for r in
+                    loading.load_erp_extracts(spark, odd_folder, f"{scratch}/raw_pq").collect()}
+    assert from_csv == from_parquet
+    loaded = store.read_current(spark, f"{scratch}/raw_csv/movements")
+    original = spark.read.parquet(f"{odd_folder}/movements.parquet")
+    assert loaded.exceptAll(original).count() == 0 and original.exceptAll(loaded).count() == 0
