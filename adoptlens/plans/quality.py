@@ -103,7 +103,7 @@ def reconciliation_checks(spark: SparkSession, folder: str,
     """The whole reconciliation script as one batch: every check block's
     figures as (block, check, metric, value) rows.
 
-    Blocks: 1 row counts, 2 discards, 3 last-purchase drift, 4 purchase
+    Blocks: 1 row counts, 2 discards and rows per movement kind, 3 last-purchase drift, 4 purchase
     status, 5 channel revenue by period, 6 bridge grain, 7 labelled gaps,
     8 buyers by status."""
     from adoptlens.operators import measures
@@ -116,6 +116,7 @@ def reconciliation_checks(spark: SparkSession, folder: str,
     blocks = [
         (1, "row_counts", quality.row_counts(t.erp(), fact), ["table_name"]),
         (2, "discard_profile", quality.discard_profile(t.movements, rules), []),
+        (2, "movement_mix", quality.movement_mix(t.movements), ["kind"]),
         (3, "last_purchase_drift", quality.last_purchase_drift(t.movements, rules), []),
         (4, "purchase_status_summary", quality.purchase_status_summary(
             model.purchase_status(t.customers, fact, last, rules), rules), []),

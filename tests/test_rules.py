@@ -288,3 +288,28 @@ def test_eligible_base_keeps_registered_unblocked_users(spark):
     opps = spark.createDataFrame([(1, 0), (1, 1), (1, None), (0, None)],
                                  "match_count long, blocked int")
     assert funnel.eligible_base(opps).count() == 2
+
+
+def test_reconciliation_batch_equals_the_separate_checks(spark, odd_folder):
+    from adoptlens.plans import quality as q
+    from adoptlens.plans import revenue
+    batch = {(r.check, r.item, r.metric): r.value
+             for r in q.reconciliation_checks(spark, odd_folder).collect()}
+    singles = [("row_counts", q.row_counts, ["table_name"]),
+               ("discard_profile", q.discard_profile, []),
+               ("movement_mix", q.movement_mix, ["kind"]),
+               ("last_purchase_drift", q.last_purchase_drift, []),
+               ("purchase_status_summary", q.purchase_status_summary, []),
+               ("channel_by_period", revenue.channel_by_period, ["period"]),
+               ("bridge_grain", q.bridge_grain, []),
+               ("labelled_gaps", q.labelled_gaps, []),
+               ("buyers_by_status", q.buyers_by_status, ["status"])]
+    expected = {}
+    for check, fn, keys in singles:
+        for row in fn(spark, odd_folder).collect():
+            d = row.asDict()
+            item = "|".join("" if d[k] is None else str(d[k]) for k in keys) if keys else None
+            for metric, value in d.items():
+                if metric not in keys:
+                    expected[(check, item, metric)] = None if value is None else Decimal(value)
+    assert batch == expected
