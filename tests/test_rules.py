@@ -313,3 +313,33 @@ def test_reconciliation_batch_equals_the_separate_checks(spark, odd_folder):
                 if metric not in keys:
                     expected[(check, item, metric)] = None if value is None else Decimal(value)
     assert batch == expected
+
+
+def test_calibration_meets_each_cell_target(spark, odd_folder):
+    from adoptlens.plans import prep as prep_plans
+    out = prep_plans.calibrate_to_totals(spark, odd_folder)
+    r = dt.datetime(2025, 10, 1)
+    valid = (F.col("issued_at").isNotNull() & F.col("cancelled_at").isNull()
+             & (F.upper(F.trim("kind")) == "V"))
+    ch = F.coalesce(F.upper(F.trim("layout")) == "PEDIDOWEB", F.lit(False))
+    cur = valid & (F.col("issued_at") >= F.lit(r - dt.timedelta(days=365)))
+    pri = valid & (F.col("issued_at") >= F.lit(r - dt.timedelta(days=730))) & \
+        (F.col("issued_at") < F.lit(r - dt.timedelta(days=365)))
+    sums = out.agg(*[F.sum(F.when(c, F.col("amount"))).alias(n) for n, c in
+                     [("cc", cur & ch), ("co", cur & ~ch), ("pc", pri & ch), ("po", pri & ~ch)]]).first()
+    total, prior = 106_000_000.0, 106_000_000.0 / 1.08
+    for got, want in [(sums.cc, total * 0.095), (sums.co, total * 0.905),
+                      (sums.pc, prior * 0.065), (sums.po, prior * 0.935)]:
+        assert abs(got - want) <= 1e-6 * want
+    assert out.count() == spark.read.parquet(f"{odd_folder}/movements.parquet").count()
+
+
+def test_slice_keeps_both_facts_in_step(spark, odd_folder):
+    from adoptlens.plans import adoption, star
+    got = adoption.slice_facts(spark, odd_folder, branch_id=2).first()
+    fact = star.fact_sales(spark, odd_folder).where("branch_id = 2")
+    opps = adoption.opportunities(spark, odd_folder).where("branch_id = 2")
+    assert got.invoices == fact.count()
+    assert got.revenue == fact.agg(F.sum("amount")).first()[0]
+    assert got.platform_users == opps.count()
+    assert got.open_opportunities == opps.where("funnel_state <> 'Integrated, buying'").count()
