@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adoptlens.functions.codes import branch_of_state, norm_code
 from adoptlens.functions.money import TOTAL, pct, total, total_where
 from adoptlens.functions.taxid import expected_check_digits, normalize_tax_id
-from adoptlens.operators.joins import lookup
+from adoptlens.operators.joins import master_lookup
 from adoptlens.operators.model import distinct_links
 from adoptlens.rules import DEFAULT_RULES, Rules
 
@@ -91,7 +91,7 @@ def opportunities(staged: DataFrame, customers: DataFrame, dim_customer: DataFra
     owner = distinct_links(links).select("customer_id", "branch_id", "seller_id")
     df = df.join(owner, ["customer_id", "branch_id"], "left")
     sup = sellers.select("seller_id", "supervisor_id").dropDuplicates(["seller_id"])
-    df = lookup(df, sup, "seller_id", "left", rules)
+    df = master_lookup(df, sup, "seller_id")
     bought = last.select("customer_id", F.col("channel_bought").alias("_cb")) \
         .dropDuplicates(["customer_id"])
     df = df.join(bought, "customer_id", "left") \
@@ -204,7 +204,7 @@ def action_plan(opps: DataFrame, sellers: DataFrame, supervisors: DataFrame,
     sorted by priority rank, then tax ID with nulls last."""
     names = sellers.select("seller_id", "seller_name").dropDuplicates(["seller_id"])
     sups = supervisors.select("supervisor_id", "supervisor_name").dropDuplicates(["supervisor_id"])
-    df = lookup(lookup(opps, names, "seller_id", "left", rules), sups, "supervisor_id", "left", rules)
+    df = master_lookup(master_lookup(opps, names, "seller_id"), sups, "supervisor_id")
     df = df.withColumn("priority_rank", priority_rank(rules))
     return df.select("tax_id", "platform_name", "platform_state", "customer_id", "legal_name",
                      "funnel_state", "action", "priority", "priority_rank", "seller_id",
@@ -268,5 +268,5 @@ def integration_backlog_by_supervisor(opps: DataFrame, fact: DataFrame,
     names = supervisors.select("supervisor_id", "supervisor_name").dropDuplicates(["supervisor_id"])
     df = users.join(rev, users["supervisor_id"].eqNullSafe(rev["supervisor_id"]), "left") \
         .select(users["supervisor_id"], "users", "customers", "backlog_revenue")
-    return lookup(df, names, "supervisor_id", "left", rules).select(
+    return master_lookup(df, names, "supervisor_id").select(
         "supervisor_id", "supervisor_name", "users", "customers", "backlog_revenue")

@@ -1,9 +1,13 @@
-"""Join helpers that keep broadcasts behind a size check.
-
-A side is broadcast only when the optimizer's size estimate of its plan is
-under the limit.  Beyond it the join stays a shuffle join, and adaptive query
-execution splits the partitions of hot keys (one large customer may hold a
-big share of all invoices) instead of giving them to a single task.
+"""Joins to lookup tables, and which of them may be broadcast.
+
+Fixed-size masters (cities, customer groups, supervisors and sellers keep
+the same size at every scale) are hinted for broadcast, so the large side is
+never shuffled to meet them.  Every other lookup grows with the data and is
+left to Spark's own size checks: the planner broadcasts a side whose
+estimated size is under spark.sql.autoBroadcastJoinThreshold, adaptive
+execution re-checks with the measured size, and beyond both the join is a
+shuffle join whose hot-key partitions (one large customer may hold a big
+share of all invoices) adaptive execution splits across tasks.
 """
 
 from __future__ import annotations
@@ -11,27 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adoptlens.rules import DEFAULT_RULES, Rules
-
-
-def estimated_size(df: DataFrame) -> int:
-    """Optimizer's estimate, in bytes, of the data the plan produces."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(stats.sizeInBytes().toString())
-
-
-def small_side(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """`df` hinted for broadcast when its estimated size is under the limit,
-    unchanged otherwise."""
-    try:
-        size = estimated_size(df)
-    except Exception:
-        return df
-    return F.broadcast(df) if size <= rules.broadcast_limit_bytes else df
-
 
-def lookup(big: DataFrame, small: DataFrame, on, how: str = "left",
-           rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Join a large table to a lookup table, broadcasting the lookup only when
-    its size is proven small."""
-    return big.join(small_side(small, rules), on, how)
+def master_lookup(big: DataFrame, master: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join to a fixed-size master table, broadcast."""
+    return big.join(F.broadcast(master), on, how)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adoptlens.functions.calendar import cycle_label, cycle_start_year, month_start
 from adoptlens.functions.codes import channel_row
 from adoptlens.functions.money import TOTAL, pct, ratio, total, total_where
-from adoptlens.operators.joins import lookup
+from adoptlens.operators.joins import master_lookup
 from adoptlens.rules import DEFAULT_RULES, Rules
 
 
@@ -122,7 +122,7 @@ def channel_sales_by_customer(fact: DataFrame, customers: DataFrame,
            .agg(total("amount").alias("channel_revenue"),
                 F.count(F.lit(1)).alias("channel_invoices")))
     names = customers.select("customer_id", "legal_name").dropDuplicates(["customer_id"])
-    df = lookup(agg, names, "customer_id", "left", rules)
+    df = agg.join(names, "customer_id", "left")
     return df.select("customer_id", "legal_name", "channel_revenue", "channel_invoices",
                      ratio("channel_revenue", "channel_invoices").alias("channel_ticket"))
 
@@ -135,7 +135,7 @@ def channel_sales_by_seller(fact: DataFrame, sellers_dim: DataFrame,
                 F.count(F.lit(1)).alias("channel_invoices"),
                 F.count_distinct("customer_id").alias("channel_buyers")))
     names = sellers_dim.select("seller_id", "seller_name", "supervisor_name")
-    df = lookup(agg, names, "seller_id", "left", rules)
+    df = master_lookup(agg, names, "seller_id")
     return df.select("seller_id", "seller_name", "supervisor_name", "channel_revenue",
                      "channel_invoices", "channel_buyers",
                      ratio("channel_revenue", "channel_invoices").alias("channel_ticket"))
@@ -189,7 +189,7 @@ def channel_share_by_state_cycle(fact: DataFrame, customers: DataFrame,
         total("amount").alias("_rev"), total_where(channel_row()).alias("_crev"),
         F.max(F.col("is_channel")).alias("_ch"))
     states = customers.select("customer_id", "state").dropDuplicates(["customer_id"])
-    joined = lookup(per_customer, states, "customer_id", "left", rules)
+    joined = per_customer.join(states, "customer_id", "left")
     agg = joined.groupBy("state", "cycle_label").agg(
         total("_rev").alias("revenue"), total("_crev").alias("channel_revenue"),
         F.count_if(F.col("_ch") == 1).alias("channel_buyers"))
@@ -219,8 +219,12 @@ def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, n: int = 100
     top = agg.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("revenue").desc(), F.col("customer_id").asc())).cast("int"))
-    names = customers.select("customer_id", "legal_name").dropDuplicates(["customer_id"])
-    df = lookup(ranked, names, "customer_id", "left", rules)
+    # Only the chosen customers' names are looked up: their ids (at most n,
+    # so a bounded broadcast) select the rows of the customer master.
+    chosen = F.broadcast(ranked.select("customer_id"))
+    names = customers.select("customer_id", "legal_name").join(chosen, "customer_id", "left_semi") \
+        .dropDuplicates(["customer_id"])
+    df = ranked.join(F.broadcast(names), "customer_id", "left")
     return df.select("rank", "customer_id", "legal_name", "revenue", "channel_revenue",
                      pct("channel_revenue", "revenue").alias("channel_share_pct")).orderBy("rank")
 
@@ -260,7 +264,7 @@ def channel_share_by_group_cycle(fact: DataFrame, dim_customer: DataFrame,
         total("amount").alias("_rev"), total_where(channel_row()).alias("_crev"),
         F.max(F.col("is_channel")).alias("_ch"))
     groups = dim_customer.select("customer_id", "group_name").dropDuplicates(["customer_id"])
-    joined = lookup(per_customer, groups, "customer_id", "left", rules)
+    joined = per_customer.join(groups, "customer_id", "left")
     agg = joined.groupBy("group_name", "cycle_label").agg(
         total("_rev").alias("revenue"), total("_crev").alias("channel_revenue"),
         F.count_if(F.col("_ch") == 1).alias("channel_buyers"))
@@ -283,7 +287,7 @@ def seller_portfolio_concentration(fact: DataFrame, sellers_dim: DataFrame,
         F.max("_rev").alias("_top"),
         F.sum(F.col("_rev") * F.col("_rev")).alias("_sq"))
     names = sellers_dim.select("seller_id", "seller_name")
-    df = lookup(per_seller, names, "seller_id", "left", rules)
+    df = master_lookup(per_seller, names, "seller_id")
     # Herfindahl index in points: 10000 x sum(share^2) = 10000 x sum(rev^2) / revenue^2.
     hhi = ratio(F.col("_sq"), F.col("revenue") * F.col("revenue"), factor=10000,
                 num_scale=4, den_scale=4)

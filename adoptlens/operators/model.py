@@ -15,7 +15,7 @@ from adoptlens.functions.calendar import (cycle_label_of_year, cycle_month_no,
 from adoptlens.functions.codes import (branch_label, decode, is_channel, is_valid_sale,
                                        status_label)
 from adoptlens.functions.money import to_cents
-from adoptlens.operators.joins import lookup
+from adoptlens.operators.joins import master_lookup
 from adoptlens.rules import DEFAULT_RULES, Rules
 
 MOVEMENT_COLUMNS = ("invoice_no", "issued_at", "customer_id", "branch_id", "layout", "amount",
@@ -92,7 +92,7 @@ def fact_sales(movements: DataFrame, customers: DataFrame,
              .select(*MOVEMENT_COLUMNS)
              .dropDuplicates())
     keys = customers.select("customer_id", "tax_id").dropDuplicates(["customer_id"])
-    joined = lookup(sales, keys, "customer_id", "inner", rules)
+    joined = sales.join(keys, "customer_id", "inner")
     channel = is_channel("layout", rules)
     return joined.select(
         "invoice_no",
@@ -119,8 +119,8 @@ def dim_customer(customers: DataFrame, cities: DataFrame, groups: DataFrame,
         .dropDuplicates(["city_code", "state"])
     group = groups.select("group_id", F.col("group_name").alias("_group")) \
         .dropDuplicates(["group_id"])
-    df = lookup(customers, city, ["city_code", "state"], "left", rules)
-    df = lookup(df, group, "group_id", "left", rules)
+    df = master_lookup(customers, city, ["city_code", "state"])
+    df = master_lookup(df, group, "group_id")
     return df.select(
         "customer_id", "tax_id", "legal_name", "trade_name",
         F.coalesce("_group", F.lit(rules.no_group)).alias("group_name"),
@@ -136,7 +136,7 @@ def dim_seller(sellers: DataFrame, supervisors: DataFrame,
     """Sellers with status and supervisor name; blocked and unsupervised stay."""
     sup = supervisors.select("supervisor_id", F.col("supervisor_name").alias("_sup")) \
         .dropDuplicates(["supervisor_id"])
-    df = lookup(sellers, sup, "supervisor_id", "left", rules)
+    df = master_lookup(sellers, sup, "supervisor_id")
     return df.select(
         "seller_id", "seller_name", "blocked",
         status_label("blocked", rules).alias("status"),

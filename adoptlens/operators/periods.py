@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adoptlens.functions.calendar import cycle_month_no, cycle_start_year, month_start
 from adoptlens.functions.codes import channel_row
 from adoptlens.functions.money import TOTAL, pct, total, total_where
-from adoptlens.operators.joins import lookup
+from adoptlens.operators.joins import master_lookup
 from adoptlens.rules import DEFAULT_RULES, Rules
 
 
@@ -68,8 +68,8 @@ def supervisor_cycle_growth(fact: DataFrame, sellers: DataFrame,
     previous cycle has no sales at all."""
     start = rules.cycle_start_month
     sup = sellers.select("seller_id", "supervisor_id").dropDuplicates(["seller_id"])
-    df = lookup(fact.select("seller_id", "issued_on", "is_channel", "amount"), sup,
-                "seller_id", "left", rules)
+    df = master_lookup(fact.select("seller_id", "issued_on", "is_channel", "amount"), sup,
+                       "seller_id")
     agg = (df.groupBy("supervisor_id", cycle_start_year("issued_on", start).alias("cycle_start_year"))
            .agg(total_where(channel_row()).alias("channel_revenue")))
     cycles = agg.select(F.col("cycle_start_year").alias("_cy")).distinct()

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from adoptlens.functions.codes import branch_of_state, is_channel, is_valid_sale, norm_code
 from adoptlens.functions.taxid import expected_check_digits, has_valid_check_digits, mask_tax_id
-from adoptlens.operators.joins import lookup
 from adoptlens.operators.model import MOVEMENT_COLUMNS, distinct_links
 from adoptlens.rules import DEFAULT_RULES, Rules
 
@@ -51,7 +50,7 @@ def attribute_default_owner(movements: DataFrame, customers: DataFrame, links: D
     home = customers.select("customer_id", branch_of_state(norm_code("state"), rules)
                             .alias("home_branch")).dropDuplicates(["customer_id"])
     owners = first_links(customers, links, rules).join(home, "customer_id", "full")
-    df = lookup(invoices, owners, "customer_id", "left", rules)
+    df = invoices.join(owners, "customer_id", "left")
     linked = F.col("first").isNotNull()
     return df.select(
         "invoice_no", "customer_id",

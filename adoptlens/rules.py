@@ -64,10 +64,6 @@ class Rules:
     status_active: tuple[str, str] = ("Active", "Maintain")
     status_lapsed: tuple[str, str] = ("Lapsed", "Reactivate")
     status_never: tuple[str, str] = ("Never", "Prospect")
-    # Upper bound on the estimated size of a join side that may be
-    # broadcast.  Larger sides are shuffled, and adaptive execution splits
-    # skewed partitions.
-    broadcast_limit_bytes: int = 32 * 1024 * 1024
     # Relative standard deviation of the approximate distinct counter.
     approx_rsd: float = 0.005
 

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from adoptlens.functions.codes import is_channel, is_valid_sale
 from adoptlens.functions.money import TOTAL, to_cents, total
-from adoptlens.operators.joins import lookup
 from adoptlens.operators.model import MOVEMENT_COLUMNS
 from adoptlens.rules import DEFAULT_RULES, Rules
 from adoptlens.streaming.batch_log import BatchLog
@@ -75,7 +74,7 @@ def start(spark: SparkSession, source: str, customers: DataFrame, target: str,
     known = customers.select("customer_id").distinct()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = lookup(batch, known, "customer_id", "left_semi", rules) \
+        rows = batch.join(known, "customer_id", "left_semi") \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         changes.write(rows, batch_id, sort_by=("month",))
         if monthly.has(batch_id):

@@ -175,19 +175,22 @@ def test_stream_entry_points_share_state_per_source(spark, scratch, small_folder
 
 
 def test_fact_join_broadcasts_only_small_customer_tables(spark, small_folder):
-    from adoptlens.rules import Rules
     t = spark.read.parquet(f"{small_folder}/movements.parquet")
     c = spark.read.parquet(f"{small_folder}/customers.parquet")
     small = model.fact_sales(t, c)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in small
-    big = model.fact_sales(t, c, Rules(broadcast_limit_bytes=0))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
     try:
-        plan = big._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plan
+        big = model.fact_sales(t, c)
         assert big.count() == model.fact_sales(t, c).count()
+        plan = big._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for k, v in saved.items():
+            spark.conf.set(k, v)
     assert "PythonUDF" not in small and "BatchEvalPython" not in small
 
 

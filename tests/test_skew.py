@@ -1,6 +1,7 @@
 """One customer holding a third of all invoices: when the customer lookups
-are too big to broadcast, adaptive execution must split the hot partition
-instead of giving it to one task.  The data is made up for the test."""
+are too big to broadcast (here: broadcasting is switched off), adaptive
+execution must split the hot partition instead of giving it to one task.
+The data is made up for the test."""
 
 from __future__ import annotations
 
@@ -8,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from adoptlens.operators import model, prep
-from adoptlens.rules import Rules
 
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -51,11 +52,11 @@ def _final_plan(df) -> str:
 
 def test_fact_join_splits_hot_customer(skewed):
     m, c, _ = skewed
-    fact = model.fact_sales(m, c, Rules(broadcast_limit_bytes=0))
+    fact = model.fact_sales(m, c)
     assert "SortMergeJoin(skew=true)" in _final_plan(fact)
 
 
 def test_owner_join_splits_hot_customer(skewed):
     m, c, links = skewed
-    owners = prep.attribute_default_owner(m, c, links, Rules(broadcast_limit_bytes=0))
+    owners = prep.attribute_default_owner(m, c, links)
     assert "(skew=true)" in _final_plan(owners)
