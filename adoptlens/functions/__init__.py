@@ -1,0 +1,2 @@
+"""Column expressions: code normalization, tax IDs, exact money and
+percentages, fiscal cycles."""
