@@ -263,3 +263,13 @@ def test_csv_extracts_load_like_the_parquet_tables(spark, scratch, odd_folder):
     loaded = store.read_current(spark, f"{scratch}/raw_csv/movements")
     original = spark.read.parquet(f"{odd_folder}/movements.parquet")
     assert loaded.exceptAll(original).count() == 0 and original.exceptAll(loaded).count() == 0
+
+
+def test_workbook_data_sheet_is_found_by_name(spark, scratch):
+    # Made-up export whose first sheet is a cover page; the data sheet is second
+    # and referenced by an absolute part path.
+    write_xlsx(f"{scratch}/export.xlsx", [HEADER, ["11.222.333/0001-81", "UM", "X", "MG", "Sim", "Sim"]],
+               cover=[["Relatório de usuários"], ["gerado em 2025-09-30"]])
+    rows = read_workbook_folder(spark, scratch).collect()
+    assert [(r.raw_tax_id, r.platform_name, r.integrated) for r in rows] == \
+        [("11.222.333/0001-81", "UM", "Sim")]

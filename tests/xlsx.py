@@ -28,6 +28,23 @@ _BOOK_RELS = """<?xml version="1.0" encoding="UTF-8" standalone="yes"?>
 </Relationships>"""
 
 
+_TWO_SHEET_BOOK = """<?xml version="1.0" encoding="UTF-8" standalone="yes"?>
+<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">
+<sheets><sheet name="Capa" sheetId="1" r:id="rId1"/><sheet name="{name}" sheetId="2" r:id="rId3"/></sheets></workbook>"""
+_TWO_SHEET_RELS = """<?xml version="1.0" encoding="UTF-8" standalone="yes"?>
+<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">
+<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>
+<Relationship Id="rId2" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/sharedStrings" Target="sharedStrings.xml"/>
+<Relationship Id="rId3" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="/xl/worksheets/sheet2.xml"/>
+</Relationships>"""
+
+
+def _sheet(rows: list[str]) -> str:
+    return ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+            f'<sheetData>{"".join(rows)}</sheetData></worksheet>')
+
+
 def _col(i: int) -> str:
     s = ""
     i += 1
@@ -37,9 +54,12 @@ def _col(i: int) -> str:
     return s
 
 
-def write_xlsx(path: str, rows: list[list], sheet: str = "Relatorio", inline_every: int = 3) -> None:
+def write_xlsx(path: str, rows: list[list], sheet: str = "Relatorio", inline_every: int = 3,
+               cover: list[list] | None = None) -> None:
     """Write rows; None cells are skipped, numbers stay numeric, and every
-    `inline_every`-th text cell is an inline string instead of a shared one."""
+    `inline_every`-th text cell is an inline string instead of a shared one.
+    With `cover`, a first sheet named 'Capa' holds those rows and the data
+    sheet comes second."""
     shared: list[str] = []
     out = []
     n = 0
@@ -62,16 +82,26 @@ def write_xlsx(path: str, rows: list[list], sheet: str = "Relatorio", inline_eve
                 shared.append(v)
                 cells.append(f'<c r="{ref}" t="s"><v>{len(shared) - 1}</v></c>')
         out.append(f'<row r="{r}">{"".join(cells)}</row>')
-    sheet_xml = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                 '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
-                 f'<sheetData>{"".join(out)}</sheetData></worksheet>')
+    sheet_xml = _sheet(out)
     sst = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
            '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
            + "".join(f"<si><t>{escape(s)}</t></si>" for s in shared) + "</sst>")
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
-        z.writestr("[Content_Types].xml", _CT)
+        z.writestr("[Content_Types].xml", _CT.replace(
+            "</Types>", '<Override PartName="/xl/worksheets/sheet2.xml" ContentType="application/'
+                        'vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/></Types>'))
         z.writestr("_rels/.rels", _RELS)
-        z.writestr("xl/workbook.xml", _BOOK.format(name=sheet))
-        z.writestr("xl/_rels/workbook.xml.rels", _BOOK_RELS)
-        z.writestr("xl/worksheets/sheet1.xml", sheet_xml)
+        if cover is None:
+            z.writestr("xl/workbook.xml", _BOOK.format(name=sheet))
+            z.writestr("xl/_rels/workbook.xml.rels", _BOOK_RELS)
+            z.writestr("xl/worksheets/sheet1.xml", sheet_xml)
+        else:
+            cover_rows = "".join(
+                f'<row r="{r}">' + "".join(f'<c r="{_col(c)}{r}" t="inlineStr"><is><t>{escape(str(v))}</t>'
+                                           f'</is></c>' for c, v in enumerate(row)) + "</row>"
+                for r, row in enumerate(cover, start=1))
+            z.writestr("xl/workbook.xml", _TWO_SHEET_BOOK.format(name=sheet))
+            z.writestr("xl/_rels/workbook.xml.rels", _TWO_SHEET_RELS)
+            z.writestr("xl/worksheets/sheet1.xml", _sheet([cover_rows]))
+            z.writestr("xl/worksheets/sheet2.xml", sheet_xml)
         z.writestr("xl/sharedStrings.xml", sst)
