@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adoptlens.operators import funnel, model
 from adoptlens.rules import DEFAULT_RULES, Rules
-from adoptlens.session import job_dir
+from adoptlens.session import job_dir, shared_dir
 from adoptlens.sources import store
 from adoptlens.sources.tables import Tables
 
@@ -78,7 +78,7 @@ def action_plan(spark: SparkSession, folder: str, target: str | None = None,
     """The sorted work list, also handed out as one CSV extract per
     supervisor (null owners in their own extract) under `target`."""
     t = Tables(spark, folder)
-    job_dir(spark, "action_plan")  # makes sure the shared checkpoint folder is set
+    shared_dir(spark)  # the checkpoint below is written under the shared folder
     # Checkpointed once: the extracts and the returned list come from the same
     # rows, and the long join lineage is cut.
     plan = funnel.action_plan(opportunities_of(t, rules), t.sellers, t.supervisors, rules).checkpoint()

@@ -29,7 +29,7 @@ LOG_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()),
 STATE_VERSION = "1"
 
 
-def movement_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
+def movement_stream(spark: SparkSession, source: str, files_per_batch: int = 1000,
                     file_glob: str | None = None) -> DataFrame:
     """Movements appended as Parquet files to folder `source`, as a stream."""
     reader = spark.readStream.schema(MOVEMENTS.schema).option("maxFilesPerTrigger", files_per_batch)
@@ -49,7 +49,7 @@ def latest_sales(movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def start(spark: SparkSession, source: str, target: str, rules: Rules = DEFAULT_RULES,
-          files_per_batch: int = 1, available_now: bool = True, file_glob: str | None = None):
+          files_per_batch: int = 1000, available_now: bool = True, file_glob: str | None = None):
     """Start (or resume) the stream from the Parquet files of folder `source`
     (only those matching `file_glob` when given)."""
     stream = movement_stream(spark, source, files_per_batch, file_glob)

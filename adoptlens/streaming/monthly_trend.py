@@ -63,7 +63,7 @@ def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, customers: DataFrame, target: str,
-          rules: Rules = DEFAULT_RULES, files_per_batch: int = 1, available_now: bool = True,
+          rules: Rules = DEFAULT_RULES, files_per_batch: int = 1000, available_now: bool = True,
           file_glob: str | None = None):
     """Start (or resume) the stream from the Parquet files of folder `source`
     (only those matching `file_glob` when given)."""

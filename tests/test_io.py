@@ -104,21 +104,21 @@ def test_streams_resume_without_loss_or_double_count(spark, scratch, odd_folder)
 
     deliver(0)
     deliver(1)
-    stream_lp.start(spark, incoming, f"{scratch}/lp").awaitTermination()
-    monthly_trend.start(spark, incoming, customers, f"{scratch}/mt").awaitTermination()
+    stream_lp.start(spark, incoming, f"{scratch}/lp", files_per_batch=1).awaitTermination()
+    monthly_trend.start(spark, incoming, customers, f"{scratch}/mt", files_per_batch=1).awaitTermination()
     deliver(2)
     # Restart: a new query over the same checkpoints picks up only new files.
-    stream_lp.start(spark, incoming, f"{scratch}/lp").awaitTermination()
-    monthly_trend.start(spark, incoming, customers, f"{scratch}/mt").awaitTermination()
+    stream_lp.start(spark, incoming, f"{scratch}/lp", files_per_batch=1).awaitTermination()
+    monthly_trend.start(spark, incoming, customers, f"{scratch}/mt", files_per_batch=1).awaitTermination()
     # Compaction folds the logs; later batches are read on top of the snapshot.
     assert stream_lp.compact(spark, f"{scratch}/lp") is not None
     monthly_trend.compact(spark, f"{scratch}/mt")
     for i in range(3, 5):
         deliver(i)
-    stream_lp.start(spark, incoming, f"{scratch}/lp").awaitTermination()
-    monthly_trend.start(spark, incoming, customers, f"{scratch}/mt").awaitTermination()
+    stream_lp.start(spark, incoming, f"{scratch}/lp", files_per_batch=1).awaitTermination()
+    monthly_trend.start(spark, incoming, customers, f"{scratch}/mt", files_per_batch=1).awaitTermination()
     # A third start with nothing new changes nothing.
-    stream_lp.start(spark, incoming, f"{scratch}/lp").awaitTermination()
+    stream_lp.start(spark, incoming, f"{scratch}/lp", files_per_batch=1).awaitTermination()
 
     from adoptlens.plans.streams_sql import (STREAM_LAST_PURCHASE_SQL,
                                              STREAM_MONTHLY_CHANNEL_TREND_SQL)
