@@ -22,7 +22,7 @@ def _movement_source(spark: SparkSession, folder: str) -> tuple[str, str | None]
     """Folder to watch and file filter: the movements dataset folder itself,
     or the data folder filtered to the movements file."""
     path = table_path(folder, "movements")
-    fs, p = store._fs(spark, path)
+    fs, p = store.filesystem(spark, path)
     if fs.getFileStatus(p).isDirectory():
         return path, None
     return folder, p.getName()

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 VERSION_PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """Hadoop file system of `path` and the path itself, for listings."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -28,19 +29,21 @@ def new_version(target: str) -> str:
     return f"{target.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the folders under `root` starting with `prefix` that hold a
+    `_SUCCESS` marker, found with one glob listing (one request on object
+    stores instead of one per folder)."""
+    fs, base = filesystem(spark, root)
+    if not fs.exists(base):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, f"{prefix}*/_SUCCESS")) or []
+    return sorted(status.getPath().getParent().getName() for status in found)
+
+
 def versions(spark: SparkSession, target: str) -> list[str]:
     """Complete versions of a target, oldest first."""
-    fs, root = _fs(spark, target)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            jvm = spark.sparkContext._jvm
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(f"{target.rstrip('/')}/{name}")
-    return sorted(out)
+    return [f"{target.rstrip('/')}/{name}" for name in complete_folders(spark, target, VERSION_PREFIX)]
 
 
 def current_version(spark: SparkSession, target: str) -> str | None:
@@ -72,5 +75,5 @@ def read_current(spark: SparkSession, target: str, fmt: str = "parquet", schema=
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))

@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adoptlens.sources.store import _fs
+from adoptlens.sources.store import complete_folders
 
 
 class BatchLog:
@@ -26,17 +26,8 @@ class BatchLog:
         self.root = root.rstrip("/")
 
     def _complete(self, prefix: str = "batch=") -> dict[int, str]:
-        fs, root = _fs(self.spark, self.root)
-        if not fs.exists(root):
-            return {}
-        jvm = self.spark.sparkContext._jvm
         found: dict[int, str] = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not status.isDirectory() or not name.startswith(prefix):
-                continue
-            if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                continue
+        for name in complete_folders(self.spark, self.root, prefix):
             batch = int(name.split("=", 1)[1].split("-", 1)[0])
             path = f"{self.root}/{name}"
             if batch not in found or path < found[batch]:
