@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,13 +140,18 @@ def build_star_schema(spark: SparkSession, folder: str | Tables, target: str | N
     target = target or job_dir(spark, "star_schema")
     t = folder if isinstance(folder, Tables) else Tables(spark, folder)
     tables = model_tables(spark, t, rules, anchor=anchor)
-    written: dict[str, DataFrame] = {}
-    for name in MODEL_TABLES:
-        df = tables[name]
-        if name == "dim_calendar":
-            df = model.dim_calendar(written["fact_sales"], rules)
-        path = store.write_version(df, f"{target}/{name}")
-        written[name] = spark.read.parquet(path)
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        return spark.read.parquet(store.write_version(df, f"{target}/{name}"))
+
+    # The six tables that do not depend on each other are written as
+    # concurrent Spark jobs, so small dimensions run beside the fact instead
+    # of leaving executors idle; the calendar then reads the written fact.
+    independent = [n for n in MODEL_TABLES if n != "dim_calendar"]
+    with ThreadPoolExecutor(max_workers=len(independent)) as pool:
+        futures = {n: pool.submit(write, n, tables[n]) for n in independent}
+        written: dict[str, DataFrame] = {n: f.result() for n, f in futures.items()}
+    written["dim_calendar"] = write("dim_calendar", model.dim_calendar(written["fact_sales"], rules))
     stamp = prep.refresh_stamp(t.movements, loaded_at)
     stamp = spark.read.parquet(store.write_version(stamp, f"{target}/refresh_stamp"))
     register_views({**written, "refresh_stamp": stamp})
