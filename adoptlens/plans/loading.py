@@ -8,6 +8,8 @@ used to reject rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +33,16 @@ def reload_tables(spark: SparkSession, frames: dict[str, DataFrame], target: str
 
     Movements are sorted by issue time within each written file, so Parquet
     row-group statistics let a dated filter (the sales window) skip old data."""
-    out = {}
-    for spec in ERP_TABLES:
+    def write(spec) -> DataFrame:
         df = conform(frames[spec.name], spec.schema)
         if spec.name == "movements":
             df = df.sortWithinPartitions("issued_at")
-        path = store.write_version(df, f"{target}/{spec.name}")
-        out[spec.name] = spark.read.parquet(path)
-    return out
+        return spark.read.parquet(store.write_version(df, f"{target}/{spec.name}"))
+
+    # The tables are independent: their writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(ERP_TABLES)) as pool:
+        futures = {spec.name: pool.submit(write, spec) for spec in ERP_TABLES}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def load_erp_extracts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
