@@ -67,6 +67,14 @@ class Rules:
     # Relative standard deviation of the approximate distinct counter.
     approx_rsd: float = 0.005
 
+    def __post_init__(self):
+        if not 1 <= self.cycle_start_month <= 12:
+            raise ValueError("cycle_start_month must be 1 to 12")
+        if self.window_years < 1:
+            raise ValueError("window_years must be at least 1")
+        if not 0 < self.approx_rsd < 1:
+            raise ValueError("approx_rsd must be between 0 and 1")
+
     @property
     def funnel_states(self) -> tuple[str, ...]:
         return (self.state_not_registered, self.state_not_integrated,

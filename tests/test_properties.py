@@ -100,3 +100,34 @@ def test_buyer_estimate_within_two_percent_at_large_counts(spark):
            for r in measures.approx_channel_buyers_by_month(fact).collect()}
     for i, n in enumerate(sizes):
         assert abs(got[i + 1] - n) <= 0.02 * n, (n, got[i + 1])
+
+
+def test_cycle_columns_match_plain_python_for_every_start_month(spark):
+    import datetime as dt
+
+    from adoptlens.functions.calendar import (cycle_label, cycle_month_no, cycle_start_year,
+                                              month_name)
+    rng = random.Random(5)
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 3000)) for _ in range(200)]
+    days += [dt.date(2024, 2, 29), dt.date(1999, 12, 31), dt.date(2000, 1, 1)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    names = ["January", "February", "March", "April", "May", "June", "July", "August",
+             "September", "October", "November", "December"]
+    for start in range(1, 13):
+        got = df.select(cycle_start_year("d", start).alias("y"), cycle_month_no("d", start).alias("n"),
+                        cycle_label("d", start).alias("l"), month_name("d").alias("m")).collect()
+        for d, row in zip(days, got):
+            year = d.year if d.month >= start else d.year - 1
+            assert row.y == year and row.n == (d.month - start) % 12 + 1, (start, d)
+            assert row.l == f"{year}/{(year + 1) % 100:02d}" and row.m == names[d.month - 1]
+
+
+def test_rules_reject_impossible_parameters():
+    import pytest
+
+    from adoptlens.rules import Rules
+    for bad in (dict(cycle_start_month=0), dict(cycle_start_month=13), dict(window_years=0),
+                dict(approx_rsd=0.0)):
+        with pytest.raises(ValueError):
+            Rules(**bad)
+    assert Rules(cycle_start_month=1).cycle_start_month == 1
