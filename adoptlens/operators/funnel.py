@@ -198,10 +198,18 @@ def unmatched_platform_users(staged: DataFrame, customers: DataFrame) -> DataFra
                             "source_file", reason.alias("reason"))
 
 
+def plan_order() -> list[Column]:
+    """Action plan order: priority rank, then tax ID with nulls last; the
+    remaining keys only make the order of otherwise equal rows repeatable."""
+    return [F.col("priority_rank").asc(), F.col("tax_id").asc_nulls_last(),
+            F.col("platform_name").asc_nulls_last(), F.col("platform_state").asc_nulls_last(),
+            F.col("customer_id").asc_nulls_last(), F.col("seller_id").asc_nulls_last()]
+
+
 def action_plan(opps: DataFrame, sellers: DataFrame, supervisors: DataFrame,
                 rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The work list: every user with state, action, priority and owner,
-    sorted by priority rank, then tax ID with nulls last."""
+    sorted by `plan_order`."""
     names = sellers.select("seller_id", "seller_name").dropDuplicates(["seller_id"])
     sups = supervisors.select("supervisor_id", "supervisor_name").dropDuplicates(["supervisor_id"])
     df = master_lookup(master_lookup(opps, names, "seller_id"), sups, "supervisor_id")
@@ -209,7 +217,7 @@ def action_plan(opps: DataFrame, sellers: DataFrame, supervisors: DataFrame,
     return df.select("tax_id", "platform_name", "platform_state", "customer_id", "legal_name",
                      "funnel_state", "action", "priority", "priority_rank", "seller_id",
                      "seller_name", "supervisor_id", "supervisor_name") \
-        .orderBy(F.col("priority_rank").asc(), F.col("tax_id").asc_nulls_last())
+        .orderBy(*plan_order())
 
 
 def platform_base_sales(fact: DataFrame, opps: DataFrame) -> DataFrame:

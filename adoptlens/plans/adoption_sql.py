@@ -101,7 +101,8 @@ SELECT o.tax_id, o.platform_name, o.platform_state, o.customer_id, o.legal_name,
 FROM opportunities o
 LEFT JOIN sellers s ON s.seller_id = o.seller_id
 LEFT JOIN supervisors p ON p.supervisor_id = o.supervisor_id
-ORDER BY priority_rank, o.tax_id NULLS LAST"""
+ORDER BY priority_rank, o.tax_id NULLS LAST, o.platform_name NULLS LAST, o.platform_state NULLS LAST,
+         o.customer_id NULLS LAST, o.seller_id NULLS LAST"""
 
 PLATFORM_BASE_SALES_SQL = _OPP + """
 SELECT f.customer_id, f.branch_id, count(*) AS invoices, sum(f.amount) AS revenue,

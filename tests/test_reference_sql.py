@@ -91,3 +91,10 @@ def test_matches_reference(spark, query, sql, folder_name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
     problem = compare(query(spark, folder), sql, folder)
     assert problem is None, problem
+
+
+def test_action_plan_order_matches_reference(spark, scratch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    plan = adoption.action_plan(spark, folder, target=f"{scratch}/plan")
+    problem = compare(plan, adoption_sql.ACTION_PLAN_SQL, folder, ordered=True)
+    assert problem is None, problem
