@@ -17,6 +17,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def cut_in_loop(df: DataFrame) -> DataFrame:
+    """As `cut`, for results that the next turn of a loop joins again.
+
+    A checkpoint keeps the planner's size estimate, and every join multiplies the estimates of
+    its sides: after a few turns their digits alone take longer than the work.  Here Spark
+    starts without an estimate and measures sizes as it runs."""
+    saved, spark = cut(df)._jdf, df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(saved.javaRDD(), saved.schema()), spark)
+
+
 def apart(key: str | Column) -> Column:
     """A 64-bit key in another, equally unique form.
 

@@ -7,13 +7,13 @@ about as often as the sets overlap.
 
 1. Documents with the same set are one *text class* from here on, however many they are.
 2. Bands of registers put likely partners into the same bucket.
-3. Each class is compared with the first class of one of its buckets: most groups of copies
+3. Each class is compared with the most central class of one of its buckets: most groups of copies
    are linked by that alone, with one comparison per class.
-4. What is still unlinked within a bucket is compared in full; so no link is lost, and copies
-   that already belong together aren't compared again.
+4. What is still unlinked within a bucket is compared in full, in tiles of bounded size; so no
+   link is lost, and copies that already belong together aren't compared again.
 
-Before the whole sets meet, the joint likelihood of both sketches must allow the wanted
-similarity.  With 24 bands of 5 registers, two sets that share 85% of their union miss each
+In step 3 the joint likelihood of both sketches picks each class's most similar partner before
+the whole sets meet.  With 24 bands of 5 registers, two sets that share 85% of their union miss each
 other in every band once in a million pairs.
 """
 
@@ -37,6 +37,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 SPACING, RATE, TOP = 1.001, 20.0, 65534
 #: Standard errors by which an estimate may fall short before a pair is dropped.
 SLACK = 5.0
+#: Shingle bytes on either side of a tile in which texts are compared.
+TILE_BYTES = 4 << 20
 
 _RANDOM = np.random.default_rng(61)
 _FACTORS = _RANDOM.integers(1, 2**63, (REGISTERS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -139,21 +141,61 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _unlinked_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of one bucket that aren't known to belong together yet.
+def _matches(percent: int):
+    """Task function: links between the texts of a tile and the texts looking for partners."""
+    def sets_of(table: pa.Table) -> tuple[list[int], list[np.ndarray]]:
+        return table.column(1).to_pylist(), [np.frombuffer(x, np.uint64) for x in table.column(2).to_pylist()]
+
+    def run(seekers: pa.Table, members: pa.Table) -> pa.Table:
+        found_a, found_b = [], []
+        names, sets = sets_of(members)
+        if sets:
+            sizes = np.array([len(x) for x in sets])
+            shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(shingles, kind="stable")
+            shingles, owner = shingles[order], owner[order]
+            for name, wanted in zip(*sets_of(seekers)):
+                lo, hi = (np.searchsorted(shingles, wanted, side) for side in ("left", "right"))
+                hits = np.repeat(hi - np.cumsum(hi - lo), hi - lo) + np.arange((hi - lo).sum())
+                common = np.bincount(owner[hits], minlength=len(sets))
+                for k in np.flatnonzero(100 * common >= percent * (len(wanted) + sizes - common)):
+                    found_a.append(name)
+                    found_b.append(names[k])
+        return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
+    return run
+
+
+def _remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between texts that share a bucket and aren't known to belong together yet.
 
-    Members of the bucket's largest component are only compared with the others."""
-    named = cut(members.select("bucket", "node", apart("node").alias("key"))
+    Every text has a home: the most central hub of its buckets.  A text outside its bucket's
+    largest component meets all texts of the homes seen in that bucket, in tiles of bounded
+    size, so whole sets travel once per tile and not once per pair."""
+    named = cut(members.withColumn("key", apart("node"))
                 .join(labels.select(apart("node").alias("key"), "label"), "key", "left")
-                .select("bucket", "node", F.coalesce("label", "node").alias("label")))
+                .select("bucket", "node", "home", F.coalesce("label", "node").alias("label")))
     mixed = (named.groupBy("bucket", "label").count().groupBy("bucket")
              .agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("n"))
              .where("n > 1").select(apart("bucket").alias("key"), "main"))
-    rest = named.withColumn("key", apart("bucket")).join(mixed, "key")
-    guests = rest.where("label != main").select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
-    return (guests.join(rest.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"), "main"), "bucket")
-            .where("label_a != label_b and (label_b = main or a < b)")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    rest = cut(named.withColumn("key", apart("bucket")).join(mixed, "key").drop("key"))
+    homes = rest.select("bucket", "home").distinct()
+    wanted = rest.where("label != main").select("bucket", "node").join(homes, "bucket").select("node", "home").distinct()
+    local = named.select("node", "home").distinct()
+
+    with_sets = lambda df: (df.withColumn("key", apart("node"))
+                            .join(sets.select(apart("node").alias("key"), "shingles"), "key").drop("key"))
+    volume = lambda df, name: df.groupBy("home").agg(F.ceil(F.sum(F.length("shingles")) / TILE_BYTES).cast("int").alias(name))
+    seekers, settled = cut(with_sets(wanted)), with_sets(local.join(wanted.select("home").distinct(), "home", "left_semi"))
+    tiles = volume(seekers, "across").join(volume(settled, "down"), "home")
+    tiles = tiles.select(apart("home").alias("key"), "across", "down")
+    part = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = (seekers.withColumn("key", apart("home")).join(tiles, "key")
+            .select("home", "node", "shingles", part("across").alias("x"), every("down").alias("y")))
+    right = (settled.withColumn("key", apart("home")).join(tiles, "key")
+             .select(F.col("home").alias("of"), F.col("node").alias("member"), F.col("shingles").alias("has"),
+                     part("down").alias("row"), every("across").alias("column")))
+    return left.groupBy("home", "x", "y").cogroup(right.groupBy("of", "column", "row")).applyInArrow(_matches(percent), "a long, b long").where("a != b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -176,23 +218,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     width = 2 * BAND_REGISTERS
     bucket = F.xxhash64("band", F.expr(f"substring(sketch, band * {width} + 1, {width})"))
-    buckets = (classes.select("node", "sketch", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-               .select(bucket.alias("bucket"), "node"))
-    hubs = (buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-            .where("hub < last").select(apart("bucket").alias("key"), "hub"))
-    members = cut(buckets.withColumn("key", apart("bucket")).join(hubs, "key").select("bucket", "node", "hub"))
+    buckets = cut(classes.select("node", "sketch", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
+                  .select(bucket.alias("bucket"), "node"))
+    busy = cut(buckets.groupBy("bucket").count().where("count > 1").select(apart("bucket").alias("key"), "count"))
+    shared = cut(buckets.withColumn("key", apart("bucket")).join(busy, "key").drop("key"))
+    # The text that a group's copies stem from has the group's commonest registers in all bands.
+    central = shared.groupBy("node").agg(F.sum("count").alias("company")).select(apart("node").alias("key"), "company")
+    known = cut(shared.withColumn("key", apart("node")).join(central, "key").select("bucket", "node", "company"))
+    hubs = (known.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("hub"))
+            .select(apart("bucket").alias("key"), "hub"))
+    members = cut(known.withColumn("key", apart("bucket")).join(hubs, "key").select("bucket", "node", "hub"))
+    homes = members.groupBy("node").agg(F.max("hub").alias("home")).select(apart("node").alias("key"), "home.node")
 
     wanted = (members.select("node").distinct().join(classes, "node")
               .select(apart("uid").alias("key"), "node"))
     sets = cut(packed.select(apart("uid").alias("key"), "text").join(wanted, "key").dropDuplicates(["node"])
                .select("node", "text").mapInArrow(_whole_sets(shingle_words), "node long, shingles binary"))
 
-    near = _likely(members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(),
+    near = _likely(members.where("node != hub.node").select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(),
                    classes, percent / 100)
     best = near.groupBy("a").agg(F.max(F.struct("estimate", "b", "size_a", "size_b")).alias("to"))
     links = cut(_confirmed(best.select("a", "to.*"), sets, percent))
-    others = _likely(_unlinked_pairs(members, components(links)), classes, percent / 100)
-    labels = components(links.union(_confirmed(others, sets, percent)))
+    settled = members.select("bucket", "node", apart("node").alias("key")).join(
+        homes.withColumnRenamed("node", "home"), "key").drop("key")
+    labels = components(links.union(_remaining_links(settled, components(links), sets, percent)))
 
     groups = (rows.where("node is not null").select("row", "node", apart("node").alias("key"))
               .join(labels.select(apart("node").alias("key"), "label"), "key", "left")
