@@ -99,8 +99,9 @@ def calibrate_to_totals(movements: DataFrame, reference_time: dt.datetime,
 
     Current is the 365 days before `reference_time`, prior the 365 days
     before that.  A cell whose sum is not positive is left alone.  Rows in
-    neither period are rescaled by the prior period's mean scaling.  The
-    cell sums come from one aggregate, broadcast back as a single row."""
+    neither period are scaled so that their mean equals the prior period's
+    scaled mean, unless either mean is zero or undefined.  All sums come from
+    one aggregate, broadcast back as a single row."""
     r = F.lit(reference_time).cast("timestamp_ntz")
     ts = F.col("issued_at")
     valid = is_valid_sale(rules)
@@ -111,7 +112,9 @@ def calibrate_to_totals(movements: DataFrame, reference_time: dt.datetime,
     targets = {"cc": current_total * current_share, "co": current_total * (1 - current_share),
                "pc": prior_total * prior_share, "po": prior_total * (1 - prior_share)}
     sums = movements.agg(*[F.sum(F.when(c, F.col("amount"))).alias(f"s_{k}")
-                           for k, c in cells.items()])
+                           for k, c in cells.items()],
+                         F.avg(F.when(F.coalesce(~(cur | pri), F.lit(True)), F.col("amount"))).alias("rest_mean"),
+                         F.count(F.when(pri, F.col("amount"))).alias("n_prior"))
 
     def factor(k: str) -> Column:
         s = F.col(f"s_{k}")
@@ -119,8 +122,8 @@ def calibrate_to_totals(movements: DataFrame, reference_time: dt.datetime,
 
     scaled_prior = (F.coalesce(F.col("s_pc") * factor("pc"), F.lit(0.0))
                     + F.coalesce(F.col("s_po") * factor("po"), F.lit(0.0)))
-    plain_prior = F.coalesce(F.col("s_pc"), F.lit(0.0)) + F.coalesce(F.col("s_po"), F.lit(0.0))
-    rest = F.when((plain_prior != 0) & (scaled_prior != 0), scaled_prior / plain_prior) \
+    prior_mean = F.when(F.col("n_prior") > 0, scaled_prior / F.col("n_prior"))
+    rest = F.when((prior_mean != 0) & (F.col("rest_mean") != 0), prior_mean / F.col("rest_mean")) \
         .otherwise(F.lit(1.0))
     factors = sums.select(*[factor(k).alias(f"f_{k}") for k in cells], rest.alias("f_rest"))
     df = movements.crossJoin(F.broadcast(factors))

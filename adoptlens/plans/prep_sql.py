@@ -79,13 +79,11 @@ t AS (SELECT * FROM (VALUES ('cc', 106000000.0 * 0.095), ('co', 106000000.0 * (1
 s AS (SELECT cell, sum(amount) AS total FROM m WHERE cell IS NOT NULL GROUP BY cell),
 f AS (SELECT t.cell, CASE WHEN s.total > 0 THEN t.target / s.total ELSE 1.0 END AS factor, s.total
       FROM t LEFT JOIN s ON s.cell = t.cell),
-r AS (SELECT CASE WHEN sum(total) FILTER (WHERE cell IN ('pc', 'po')) <> 0
-                   AND sum(total * factor) FILTER (WHERE cell IN ('pc', 'po')) <> 0
-                  THEN sum(total * factor) FILTER (WHERE cell IN ('pc', 'po'))
-                       / sum(total) FILTER (WHERE cell IN ('pc', 'po'))
-                  ELSE 1.0 END AS factor FROM f)
+r AS (SELECT coalesce(avg(m.amount * f.factor) FILTER (WHERE m.cell IN ('pc', 'po'))
+                      / nullif(avg(m.amount) FILTER (WHERE m.cell IS NULL), 0), 0) AS ratio
+      FROM m LEFT JOIN f ON f.cell = m.cell)
 SELECT m.invoice_no, m.issued_at, m.customer_id, m.branch_id, m.layout,
-       m.amount * coalesce(f.factor, (SELECT factor FROM r)) AS amount,
+       m.amount * coalesce(f.factor, (SELECT CASE WHEN ratio = 0 THEN 1.0 ELSE ratio END FROM r)) AS amount,
        m.seller_id, m.kind, m.cancelled_at
 FROM m LEFT JOIN f ON f.cell = m.cell"""
 

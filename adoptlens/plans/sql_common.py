@@ -100,32 +100,25 @@ bridge AS (
   FROM customers c LEFT JOIN links l ON l.customer_id = c.customer_id)"""
 
 
-def _ranked(name: str, extra: str) -> str:
-    return f"""{name} AS (
-  SELECT customer_id, issued_at, invoice_no, branch_id,
-         row_number() OVER (PARTITION BY customer_id
-                            ORDER BY issued_at DESC, invoice_no DESC, branch_id DESC) AS rn
-  FROM movements WHERE {VALID}{extra})"""
-
-
-LAST_PURCHASE = f"""{_ranked('ranked_any', '')},
-{_ranked('ranked_channel', f' AND {CHANNEL}')},
+# The greatest (time, invoice, branch) triple of a customer is the last sale of its scope.
+LAST_PURCHASE = f"""latest AS (
+  SELECT customer_id, max(sale) AS of_any, max(sale) FILTER (WHERE channel) AS of_channel
+  FROM (SELECT customer_id, coalesce({CHANNEL}, false) AS channel,
+               {{'at': issued_at, 'invoice': invoice_no, 'branch': branch_id}} AS sale
+        FROM movements WHERE {VALID})
+  GROUP BY customer_id),
 last_purchase AS (
   SELECT c.customer_id, c.tax_id,
-         CAST(a.issued_at AS DATE) AS any_last_date, a.invoice_no AS any_last_invoice,
-         a.branch_id AS any_last_branch_id,
-         CASE WHEN a.customer_id IS NULL THEN 'No purchase' WHEN a.branch_id = 1 THEN 'Head office'
-              WHEN a.branch_id = 2 THEN 'Branch' ELSE 'Unknown branch' END AS any_last_branch,
-         CASE WHEN a.customer_id IS NULL THEN 0 ELSE 1 END AS any_bought,
-         CAST(h.issued_at AS DATE) AS channel_last_date, h.invoice_no AS channel_last_invoice,
-         h.branch_id AS channel_last_branch_id,
-         CASE WHEN h.customer_id IS NULL THEN 'No channel purchase' WHEN h.branch_id = 1
-              THEN 'Head office' WHEN h.branch_id = 2 THEN 'Branch'
-              ELSE 'Unknown branch' END AS channel_last_branch,
-         CASE WHEN h.customer_id IS NULL THEN 0 ELSE 1 END AS channel_bought
-  FROM customers c
-  LEFT JOIN ranked_any a ON a.customer_id = c.customer_id AND a.rn = 1
-  LEFT JOIN ranked_channel h ON h.customer_id = c.customer_id AND h.rn = 1)"""
+         of_any.at::DATE AS any_last_date, of_any.invoice AS any_last_invoice, of_any.branch AS any_last_branch_id,
+         if(of_any IS NULL, 'No purchase', coalesce(map {{1: 'Head office', 2: 'Branch'}}[of_any.branch], 'Unknown branch'))
+           AS any_last_branch,
+         (of_any IS NOT NULL)::INT AS any_bought,
+         of_channel.at::DATE AS channel_last_date, of_channel.invoice AS channel_last_invoice,
+         of_channel.branch AS channel_last_branch_id,
+         if(of_channel IS NULL, 'No channel purchase',
+            coalesce(map {{1: 'Head office', 2: 'Branch'}}[of_channel.branch], 'Unknown branch')) AS channel_last_branch,
+         (of_channel IS NOT NULL)::INT AS channel_bought
+  FROM customers c LEFT JOIN latest USING (customer_id))"""
 
 PURCHASE_STATUS = """purchase_status AS (
   SELECT c.customer_id,

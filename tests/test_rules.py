@@ -343,3 +343,19 @@ def test_slice_keeps_both_facts_in_step(spark, odd_folder):
     assert got.revenue == fact.agg(F.sum("amount")).first()[0]
     assert got.platform_users == opps.count()
     assert got.open_opportunities == opps.where("funnel_state <> 'Integrated, buying'").count()
+
+
+def test_calibration_gives_remaining_rows_the_prior_mean(spark):
+    m = tb.movements(spark, [
+        dict(invoice_no=1, issued_at=D(2025, 9, 1), amount=10.0, layout="PEDIDOWEB"),
+        dict(invoice_no=2, issued_at=D(2024, 9, 1), amount=40.0, layout="PEDIDOWEB"),
+        dict(invoice_no=3, issued_at=D(2024, 9, 2), amount=20.0, layout="EDI"),
+        dict(invoice_no=4, issued_at=D(2022, 1, 1), amount=5.0),
+        dict(invoice_no=5, issued_at=D(2025, 9, 1), amount=15.0, kind="D"),
+    ])
+    out = prep.calibrate_to_totals(m, "2025-10-01 00:00:00", 100.0, 0.5, 80.0, 0.25)
+    got = {r.invoice_no: r.amount for r in out.collect()}
+    # Prior rows become 20 and 60, mean 40; the rest have mean 10 and are multiplied by 4.
+    assert got == {1: 50.0, 2: 20.0, 3: 60.0, 4: 20.0, 5: 60.0}
+    only_rest = prep.calibrate_to_totals(m.where("invoice_no > 3"), "2025-10-01 00:00:00", 100.0, 0.5, 80.0, 0.25)
+    assert {r.invoice_no: r.amount for r in only_rest.collect()} == {4: 5.0, 5: 15.0}
