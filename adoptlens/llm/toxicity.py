@@ -1,12 +1,12 @@
 """Toxicity scores from two Kneser-Ney language models, one per class.
 
-Both models predict a word from the one before it.  Pairs and words count once per document;
-what a class has seen too rarely falls back first on the class's words and then on words of the
-whole corpus, which both classes share.  A text's score compares its log-likelihoods under both
-models, normalised by length, and is calibrated to a probability on labelled texts that were
-not counted.
+An expression counts once per document.  What a class has seen too rarely falls back on the
+beginning of the word, counted by how many different words continue it, and then on counts of the
+whole corpus, which both classes share.  So an inflected form that no labelled text has is still
+known by its stem.  A text's score compares its log-likelihoods under both models, normalised by
+length, and is calibrated to a probability on labelled texts that were not counted.
 
-Words are hashed, so the models have a fixed size: about 50 MB go to each executor.
+Words are hashed, so the models have a fixed size: about 25 MB go to each executor.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,80 +23,72 @@ from adoptlens.llm.lineage import apart
 from adoptlens.llm.words import batches, mix, word_hashes
 from adoptlens.sources.tables import read_table
 
-WORDS, PAIRS = 1 << 20, 1 << 21
+WORDS = 1 << 20
+#: Bytes of a word that count as its beginning.
+STEM_BYTES = 5
 #: Labelled documents per class that are counted, and those that calibrate the score.
 TRAINING_DOCUMENTS, CALIBRATION_DOCUMENTS = 20_000, 20_000
-#: Documents discounted from every word's and every pair's count.
-DISCOUNT, PAIR_DISCOUNT = 3.0, 20.0
-#: Least log ratio of a word that counts as evidence.
-EVIDENCE = 1.0
+#: Taken off every count of a class and given to what it falls back on.
+DISCOUNT = 1.0
+#: Least log ratio of a word that counts as evidence: below it, subject and language speak.
+EVIDENCE = 3.0
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bucket of every word and of every pair with the word before, and each word's text."""
-    hashes, first = word_hashes(texts, lower=True)
-    text = np.repeat(np.arange(len(texts)), np.diff(first))
-    before = np.concatenate([np.zeros(1, np.uint64), hashes[:-1]]) if len(hashes) else hashes
-    before[first[:-1][first[:-1] < len(hashes)]] = 0
-    pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + hashes) & np.uint64(PAIRS - 1)
-    return (hashes & np.uint64(WORDS - 1)).astype(np.int64), pairs.astype(np.int64), text
+    """Bucket of every word and of its beginning, and each word's text."""
+    words, first = word_hashes(texts, lower=True)
+    stems, _ = word_hashes(texts, lower=True, stem=STEM_BYTES)
+    bucket = lambda x: (x & np.uint64(WORDS - 1)).astype(np.int64)
+    return bucket(words), bucket(stems), np.repeat(np.arange(len(texts)), np.diff(first))
 
 
 def _counts(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each class, and of all, that hold each word and each pair."""
+    """Documents of each class, and of all, that hold each word; and the same summed over the
+    words of each beginning."""
     for batch in batches(table, "text", 32 << 20):
-        words, pairs, text = _grams(batch.column("text"))
-        group = batch.column("class").to_numpy(zero_copy_only=False)
-        for kind, size, grams in (("word", WORDS, words), ("pair", PAIRS, pairs)):
-            if kind == "pair":
-                grams, of = grams[group[text] >= 0], text[group[text] >= 0]
-            else:
-                of = text
-            seen = np.unique(of * size + grams)
-            of, grams = seen // size, seen % size
-            sums = [np.bincount(grams[group[of] == k], minlength=size) for k in (0, 1)]
-            sums.append(np.bincount(grams, minlength=size) if kind == "word" else sums[0])
-            held = np.flatnonzero(sums[0] + sums[1] + sums[2])
+        words, stems, text = _grams(batch.column("text"))
+        _, once = np.unique(text * WORDS + words, return_index=True)
+        group = batch.column("class").to_numpy(zero_copy_only=False)[text[once]]
+        for is_stem, grams in ((False, words[once]), (True, stems[once])):
+            sums = [np.bincount(x, minlength=WORDS) for x in (grams[group == 0], grams[group == 1], grams)]
+            held = np.flatnonzero(sums[2])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([kind] * len(held), pa.string()), pa.array(held),
-                 *[pa.array(x[held].astype(np.int64)) for x in sums]], ["kind", "gram", "ordinary", "toxic", "everywhere"])
+                [pa.array([is_stem] * len(held), pa.bool_()), pa.array(held),
+                 *[pa.array(x[held].astype(np.int64)) for x in sums]], ["is_stem", "gram", "ordinary", "toxic", "everywhere"])
 
 
 class Models:
-    """Log-likelihood ratio of each word given the one before, toxic to ordinary."""
-
-    def __init__(self, word_rows, pair_rows):
-        everywhere = np.zeros(WORDS)
-        everywhere[word_rows["gram"]] = word_rows["everywhere"]
-        shared = (everywhere + 0.5) / (everywhere.sum() + 0.5 * WORDS)
-        self.words, self.pairs, self.seen = [], [], []
+    """Log-likelihood ratio of each word, toxic to ordinary."""
+
+    def __init__(self, word_rows: dict[str, np.ndarray], stem_rows: dict[str, np.ndarray]):
+        def dense(rows, name):
+            out = np.zeros(WORDS)
+            out[rows["gram"]] = rows[name]
+            return out
+
+        def discounted(counts):
+            kept = np.maximum(counts - DISCOUNT, 0) / max(1.0, counts.sum())
+            return kept, 1 - kept.sum()
+
+        words, stems = dense(word_rows, "everywhere"), dense(stem_rows, "everywhere")
+        shared = (stems + 0.5) / (stems.sum() + 0.5 * WORDS)
+        self.all_words, self.all_stems = np.maximum(words, 1).astype(np.float32), np.maximum(stems, 1).astype(np.float32)
+        self.words, self.stems = [], []
         for name in ("ordinary", "toxic"):
-            words, pairs = np.zeros(WORDS), np.zeros(PAIRS, np.float32)
-            words[word_rows["gram"]] = word_rows[name]
-            pairs[pair_rows["gram"]] = pair_rows[name]
-            total = max(1.0, words.sum())
-            kept = np.maximum(words - DISCOUNT, 0) / total
-            self.words.append((kept + max(1 - kept.sum(), 1e-9) * shared).astype(np.float32))
-            self.pairs.append(np.maximum(pairs - PAIR_DISCOUNT, 0))
-            self.seen.append(words.astype(np.float32))
+            kept, rest = discounted(dense(stem_rows, name))
+            begins = kept + rest * shared
+            kept, rest = discounted(dense(word_rows, name))
+            self.words.append(kept.astype(np.float32))
+            self.stems.append((rest * begins).astype(np.float32))
 
     def ratios(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Evidence for toxicity (a sum of log ratios) and number of words of each text.
-
-        A text's language and subject shift all its ratios alike, so its median is taken off;
-        what is then still near zero is chance, and thousands of such words would outweigh a
-        few clear ones."""
-        words, pairs, text = _grams(texts)
-        before = np.concatenate([[0], words[:-1]]) if len(words) else words
-        logs = []
-        for k in (0, 1):
-            seen = self.seen[k][before] + 5.0
-            held = np.minimum(self.pairs[k][pairs] / seen, 0.9)
-            logs.append(np.log(held + (1 - held) * self.words[k][words]))
-        ratio, n = logs[1] - logs[0], np.bincount(text, minlength=len(texts))
-        usual = np.array([np.median(x) if len(x) else 0.0 for x in np.split(ratio, np.cumsum(n)[:-1])])
-        ratio = ratio - usual[text]
-        return np.bincount(text, np.where(np.abs(ratio) > EVIDENCE, ratio, 0.0), len(texts)), n
+        """Evidence for toxicity (a sum of log ratios) and number of words of each text."""
+        words, stems, text = _grams(texts)
+        ending = self.all_words[words] / self.all_stems[stems]
+        ordinary, toxic = (np.log(self.words[k][words] + self.stems[k][stems] * ending) for k in (0, 1))
+        ratio = toxic - ordinary
+        return (np.bincount(text, np.where(ratio > EVIDENCE, ratio, 0.0), len(texts)),
+                np.bincount(text, minlength=len(texts)))
 
 
 def features(ratio: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -118,8 +111,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`docs` with `toxicity`, the probability that a text is toxic.
 
     `labels` has `doc_id` and `toxic` (0 or 1; null rows are left out).  At most
-    TRAINING_DOCUMENTS of each class are counted, as many toxic as ordinary ones where there are
-    enough, and a fifth of the labelled documents, up to CALIBRATION_DOCUMENTS, calibrate.
+    TRAINING_DOCUMENTS of each class are counted, and a fifth of the labelled documents, up to
+    CALIBRATION_DOCUMENTS, calibrate.
     Word counts shared by both classes come from all documents.  Null and empty texts get the
     score of a text without evidence; without labels of both classes every score is 0.5 or
     the only class's share."""
@@ -129,20 +122,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     draw = F.pmod(F.xxhash64("key", F.lit(5)), F.lit(1_000_000)) / F.lit(1e6)
     known = known.withColumn("calibrates", F.pmod(F.xxhash64("key"), F.lit(5)) == 0).withColumn("draw", draw)
     sizes = {(r[0], r[1]): r[2] for r in known.groupBy("calibrates", "toxic").count().collect()}
-    each = min(TRAINING_DOCUMENTS, *[sizes.get((False, k), 0) or TRAINING_DOCUMENTS for k in (0, 1)])
-    share = [min(1.0, each / max(1, sizes.get((False, k), 1))) for k in (0, 1)]
+    share = [min(1.0, TRAINING_DOCUMENTS / sizes.get((False, k), 1)) for k in (0, 1)]
     counted = ~F.col("calibrates") & (F.col("draw") < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
     texts = docs.select(apart(F.col("doc_id").cast("long")).alias("key"), "text")
     grouped = (texts.join(known.where(counted).select("key", "toxic"), "key", "left")
                .select("text", F.coalesce("toxic", F.lit(-1)).alias("class")))
-    counts = (grouped.mapInArrow(_counts, "kind string, gram long, ordinary long, toxic long, everywhere long")
-              .groupBy("kind", "gram").agg(*[F.sum(c).cast("int").alias(c) for c in ("ordinary", "toxic", "everywhere")])
-              .where("kind = 'word' or greatest(ordinary, toxic) > 1").select("kind", F.col("gram").cast("int"), "ordinary", "toxic", "everywhere"))
-    # At most WORDS + PAIRS rows.
+    counts = (grouped.mapInArrow(_counts, "is_stem boolean, gram long, ordinary long, toxic long, everywhere long")
+              .groupBy("is_stem", "gram").agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "everywhere")])
+              .select("is_stem", F.col("gram").cast("int").alias("gram"), "ordinary", "toxic", "everywhere"))
+    # At most WORDS rows for words and as many for beginnings.
     table = counts.toArrow()
-    rows = {kind: {c: part[c].to_numpy() for c in part.column_names[1:]} for kind in ("word", "pair")
-            for part in [table.filter(pa.compute.equal(table["kind"], kind))]}
-    models = spark.sparkContext.broadcast(Models(rows["word"], rows["pair"]))
+    rows = [{c: part[c].to_numpy() for c in part.column_names[1:]}
+            for part in (table.filter(pa.compute.equal(table["is_stem"], stem)) for stem in (False, True))]
+    models = spark.sparkContext.broadcast(Models(*rows))
 
     def ratios(texts: pa.Array) -> pa.Array:
         parts = [models.value.ratios(texts.slice(lo, 1000)) for lo in range(0, len(texts), 1000)]

@@ -78,10 +78,11 @@ def _cuts(data: np.ndarray, lo: int, hi: int) -> Iterator[tuple[int, int]]:
         lo = end
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = False, stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a column in order, and where each text's words begin.
 
-    Text i has the words `hashes[first[i]:first[i + 1]]`.  With `lower`, A-Z count as a-z."""
+    Text i has the words `hashes[first[i]:first[i + 1]]`.  With `lower`, A-Z count as a-z; with
+    `stem`, only the first so many bytes of a word count."""
     data, offsets = text_buffers(texts)
     values = _LOWER_VALUES if lower else _BYTE_VALUES
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -97,6 +98,8 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
         end = word & begins[1:]
         end[:-1] |= word[:-1] & ~word[1:]
         start, end = np.flatnonzero(start), np.flatnonzero(end)
+        if stem:
+            end = np.minimum(end, start + stem - 1)
         up, down = _Powers.upto(len(piece) + 1)
         running = np.cumsum(values[piece] * up[:len(piece)], dtype=np.uint64)
         total = running[end]
