@@ -18,7 +18,7 @@ from adoptlens.sources.tables import read_table
 CURVES, AXES, BITS = 8, 8, 6
 WINDOW_ROWS = 4096
 #: Share of each curve that a query looks at.  Vectors without clusters need a large one.
-REACH = 0.35
+REACH = 0.2
 #: Vectors that place the window borders.
 SAMPLE_ROWS = 50_000
 
