@@ -15,7 +15,7 @@ from adoptlens.functions.codes import col
 FIRST_DIGIT_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 SECOND_DIGIT_WEIGHTS = (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 
-_FOURTEEN_DIGITS = r"^[0-9]{14}$"
+_FOURTEEN_DIGITS = r"^[0-9]{14}\z"
 
 
 def normalize_tax_id(c: str | Column) -> Column:

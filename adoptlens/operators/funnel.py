@@ -81,21 +81,26 @@ def opportunities(staged: DataFrame, customers: DataFrame, dim_customer: DataFra
                   links: DataFrame, sellers: DataFrame, last: DataFrame,
                   rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per platform user: ERP match, owner, purchase flag, funnel
-    state, recommended action and priority."""
-    matched = staged.join(tax_id_matches(customers), "tax_id", "left")
+    state, recommended action and priority.
+
+    Everything about a customer meets on the customer's side first.  Platform
+    users join once, by tax ID; the many without a match then carry no null
+    customer through further joins."""
     cust = dim_customer.select("customer_id", "legal_name", "group_name", "city",
                                F.col("state").alias("erp_state"), "blocked", "status") \
         .dropDuplicates(["customer_id"])
-    df = matched.join(cust, "customer_id", "left")
-    df = df.withColumn("branch_id", branch_of_state("platform_state", rules))
-    owner = distinct_links(links).select("customer_id", "branch_id", "seller_id")
-    df = df.join(owner, ["customer_id", "branch_id"], "left")
-    sup = sellers.select("seller_id", "supervisor_id").dropDuplicates(["seller_id"])
-    df = master_lookup(df, sup, "seller_id")
+    owners = (distinct_links(links).where("branch_id is not null").groupBy("customer_id")
+              .agg(F.map_from_entries(F.collect_list(F.struct("branch_id", "seller_id"))).alias("_owners")))
     bought = last.select("customer_id", F.col("channel_bought").alias("_cb")) \
         .dropDuplicates(["customer_id"])
-    df = df.join(bought, "customer_id", "left") \
-        .withColumn("channel_bought", F.coalesce("_cb", F.lit(0)).cast("int"))
+    known = (tax_id_matches(customers).join(cust, "customer_id", "left")
+             .join(owners, "customer_id", "left").join(bought, "customer_id", "left"))
+    df = (staged.join(known, "tax_id", "left")
+          .withColumn("branch_id", branch_of_state("platform_state", rules))
+          .withColumn("seller_id", F.col("_owners")[F.col("branch_id")])
+          .withColumn("channel_bought", F.coalesce("_cb", F.lit(0)).cast("int")))
+    sup = sellers.select("seller_id", "supervisor_id").dropDuplicates(["seller_id"])
+    df = master_lookup(df, sup, "seller_id")
     df = df.withColumn("funnel_state", funnel_state(rules))
     action, priority = recommended(rules)
     return df.select(

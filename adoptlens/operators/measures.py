@@ -285,12 +285,13 @@ def seller_portfolio_concentration(fact: DataFrame, sellers_dim: DataFrame,
     per_seller = per_customer.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("customers"), total("_rev").alias("revenue"),
         F.max("_rev").alias("_top"),
-        F.sum(F.col("_rev") * F.col("_rev")).alias("_sq"))
+        F.sum(F.pow(F.col("_rev").cast("double"), 2)).alias("_sq"))
     names = sellers_dim.select("seller_id", "seller_name")
     df = master_lookup(per_seller, names, "seller_id")
     # Herfindahl index in points: 10000 x sum(share^2) = 10000 x sum(rev^2) / revenue^2.
-    hhi = ratio(F.col("_sq"), F.col("revenue") * F.col("revenue"), factor=10000,
-                num_scale=4, den_scale=4)
+    # Squares of large revenues exceed every decimal type, so they are doubles.
+    square = F.pow(F.col("revenue").cast("double"), 2)
+    hhi = F.round(F.when(square > 0, F.lit(10000) * F.col("_sq") / square), 2).cast(TOTAL)
     return df.select("seller_id", "seller_name", "customers", "revenue",
                      pct("_top", "revenue").alias("top_customer_share_pct"),
                      hhi.alias("concentration_index"))

@@ -15,7 +15,7 @@ from adoptlens.functions.calendar import (cycle_label_of_year, cycle_month_no,
 from adoptlens.functions.codes import (branch_label, decode, is_channel, is_valid_sale,
                                        status_label)
 from adoptlens.functions.money import to_cents
-from adoptlens.operators.joins import master_lookup
+from adoptlens.operators.joins import apart, master_lookup
 from adoptlens.rules import DEFAULT_RULES, Rules
 
 MOVEMENT_COLUMNS = ("invoice_no", "issued_at", "customer_id", "branch_id", "layout", "amount",
@@ -91,8 +91,9 @@ def fact_sales(movements: DataFrame, customers: DataFrame,
                              rules.window_years)
              .select(*MOVEMENT_COLUMNS)
              .dropDuplicates())
-    keys = customers.select("customer_id", "tax_id").dropDuplicates(["customer_id"])
-    joined = sales.join(keys, "customer_id", "inner")
+    keys = (customers.select("customer_id", "tax_id").dropDuplicates(["customer_id"])
+            .select(apart("customer_id").alias("_key"), "tax_id"))
+    joined = sales.withColumn("_key", apart("customer_id")).join(keys, "_key", "inner")
     channel = is_channel("layout", rules)
     return joined.select(
         "invoice_no",

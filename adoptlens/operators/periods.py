@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptlens.functions.calendar import cycle_month_no, cycle_start_year, month_start
-from adoptlens.functions.codes import channel_row
+from adoptlens.functions.codes import channel_row, is_channel
 from adoptlens.functions.money import TOTAL, pct, total, total_where
 from adoptlens.operators.joins import master_lookup
 from adoptlens.rules import DEFAULT_RULES, Rules
@@ -87,15 +87,19 @@ def supervisor_cycle_growth(fact: DataFrame, sellers: DataFrame,
                                             "prior_channel_revenue", out_type=TOTAL, zero=False))
 
 
-def first_channel_purchase_cohorts(fact: DataFrame) -> DataFrame:
-    """Channel buyers grouped by the month of their first channel purchase in
-    the fact: per cohort and later month, the cohort's size, how many of its
-    customers bought through the channel that month, and their channel
-    revenue.  Invoices are first reduced to (customer, month) totals, so the
+def first_channel_purchase_cohorts(fact: DataFrame, sales: DataFrame,
+                                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Channel buyers grouped by the month of their first channel purchase:
+    per cohort and month of the fact, how many of its customers are in the fact
+    at all, how many bought through the channel that month, and their channel
+    revenue.  The first purchase is looked for in `sales`, valid sales of all
+    history, so old customers don't pass for new ones.  Invoices are first reduced to (customer, month) totals, so the
     cohort join and grouping run on one row per customer and month."""
     monthly = (fact.where(channel_row()).groupBy("customer_id", month_start("issued_on").alias("month"))
                .agg(total("amount").alias("_rev")))
-    first = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    first = (sales.where(is_channel("layout", rules)).groupBy("customer_id")
+             .agg(month_start(F.min("issued_at").cast("date")).alias("cohort_month")))
+    first = first.join(monthly.select("customer_id").distinct(), "customer_id", "left_semi")
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
     df = monthly.join(first, "customer_id")
     agg = df.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_customers"),

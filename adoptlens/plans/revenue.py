@@ -139,7 +139,8 @@ def channel_share_by_group_cycle(spark: SparkSession, folder: str,
 def first_channel_purchase_cohorts(spark: SparkSession, folder: str,
                                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Channel buyers by month of first channel purchase, month by month."""
-    return periods.first_channel_purchase_cohorts(_fact(Tables(spark, folder), rules))
+    t = Tables(spark, folder)
+    return periods.first_channel_purchase_cohorts(_fact(t, rules), model.valid_sales(t.movements, rules), rules)
 
 
 def seller_portfolio_concentration(spark: SparkSession, folder: str,

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the channel revenue reports."""
 
-from adoptlens.plans.sql_common import (DIM_CUSTOMER, FACT_SALES, PERIOD, cycle_label, cycle_year,
+from adoptlens.plans.sql_common import (CHANNEL, DIM_CUSTOMER, FACT_SALES, PERIOD, VALID, cycle_label, cycle_year,
                                         month_of, pct, ratio, with_)
 
 _CH_REV = "coalesce(sum(CASE WHEN is_channel = 1 THEN amount END), 0)"
@@ -191,7 +191,9 @@ FROM (SELECT d.group_name, {cycle_label('f.issued_on')} AS cycle_label, sum(f.am
 
 FIRST_CHANNEL_PURCHASE_COHORTS_SQL = with_(FACT_SALES, f"""ch AS (
   SELECT customer_id, {month_of('issued_on')} AS month, amount FROM fact_sales WHERE is_channel = 1)""",
-                                           """cohort AS (SELECT customer_id, min(month) AS cohort_month FROM ch GROUP BY 1)""") + """
+                                           f"""cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', min(issued_at)) AS DATE) AS cohort_month FROM movements
+  WHERE {VALID} AND {CHANNEL} AND customer_id IN (SELECT customer_id FROM ch) GROUP BY 1)""") + """
 SELECT c.cohort_month, ch.month,
        CAST(date_diff('month', c.cohort_month, ch.month) AS INTEGER) AS months_since,
        (SELECT count(*) FROM cohort k WHERE k.cohort_month = c.cohort_month) AS cohort_customers,
@@ -202,10 +204,10 @@ GROUP BY 1, 2"""
 SELLER_PORTFOLIO_CONCENTRATION_SQL = with_(FACT_SALES, """pc AS (
   SELECT seller_id, customer_id, sum(amount) AS rev FROM fact_sales GROUP BY 1, 2)""", """ps AS (
   SELECT seller_id, count(*) AS customers, sum(rev) AS revenue, max(rev) AS top,
-         sum(rev * rev) AS sq
+         sum(CAST(rev AS DOUBLE) ** 2) AS sq
   FROM pc GROUP BY 1)""") + f"""
 SELECT ps.seller_id, s.seller_name, ps.customers, ps.revenue,
        {pct('ps.top', 'ps.revenue')} AS top_customer_share_pct,
-       {ratio('ps.sq', 'ps.revenue * ps.revenue', factor=10000, num_scale=4, den_scale=4)}
+       CAST(round(10000 * ps.sq / nullif(CAST(ps.revenue AS DOUBLE) ** 2, 0), 2) AS DECIMAL(38,2))
          AS concentration_index
 FROM ps LEFT JOIN sellers s ON s.seller_id = ps.seller_id"""

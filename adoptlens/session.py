@@ -16,6 +16,8 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    # Split hot join keys even where a later step then needs another exchange.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     # Largest lookup side broadcast, by the planner's estimate and again by
     # adaptive execution's measured size.
@@ -65,10 +67,14 @@ def shared_dir(spark: SparkSession) -> str:
     under it, so every executor and a restarted driver can reach them.  When
     the setting is absent, a folder under the session's warehouse directory
     (the other location a cluster configures) takes its place; the answer is
-    the same on every call, so streams find their state after a restart."""
+    the same on every call, so streams find their state after a restart.  On a
+    cluster whose warehouse is a local path, too, that fails: every executor
+    would write to a disk of its own."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"{warehouse.rstrip('/')}/_adoptlens_shared"
     if not _has_context_dir(spark):
         spark.sparkContext.setCheckpointDir(root)

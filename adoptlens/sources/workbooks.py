@@ -59,7 +59,7 @@ def _sheet_path(z: zipfile.ZipFile, sheet: str | None) -> str:
     sheets = book.findall("m:sheets/m:sheet", _NS)
     chosen = next((s for s in sheets if sheet is None or s.get("name") == sheet), None)
     if chosen is None:
-        chosen = sheets[0]
+        raise ValueError(f"no sheet {sheet!r}, only {[s.get('name') for s in sheets]}")
     rid = chosen.get(f"{{{_NS['r']}}}id")
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     target = next(r.get("Target") for r in rels.findall("p:Relationship", _NS) if r.get("Id") == rid)
@@ -102,7 +102,10 @@ def _decode_partition(batches: Iterator[pd.DataFrame], sheet: str | None,
                       headers: dict[str, str], columns: list[str]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = decode_workbook(bytes(content), sheet)
+            try:
+                rows = decode_workbook(bytes(content), sheet)
+            except ValueError as error:
+                raise ValueError(f"{path}: {error}") from error
             if not rows:
                 continue
             head = [(h or "").strip() for h in rows[0]]

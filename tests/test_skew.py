@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from adoptlens.operators import model, prep
+from adoptlens.operators import model, periods, prep
 
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -60,3 +60,18 @@ def test_owner_join_splits_hot_customer(skewed):
     m, c, links = skewed
     owners = prep.attribute_default_owner(m, c, links)
     assert "(skew=true)" in _final_plan(owners)
+
+
+REPORTS = {
+    "revenue by customer": lambda fact: fact.groupBy("customer_id").agg(F.sum("amount")),
+    "buyers by channel": lambda fact: fact.groupBy("channel").agg(F.count_distinct("customer_id")),
+    "first purchases": lambda fact: periods.first_channel_purchase_cohorts(
+        fact.withColumn("is_channel", F.lit(1)),
+        fact.withColumn("layout", F.lit("PEDIDOWEB")).withColumn("issued_at", F.col("issued_on").cast("timestamp_ntz"))),
+}
+
+
+@pytest.mark.parametrize("report", REPORTS.values(), ids=list(REPORTS))
+def test_reports_on_the_fact_still_split_the_hot_customer(skewed, report):
+    m, c, _ = skewed
+    assert "SortMergeJoin(skew=true)" in _final_plan(report(model.fact_sales(m, c)))
