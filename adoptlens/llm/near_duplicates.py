@@ -142,7 +142,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _matches(percent: int):
-    """Task function: links between the texts of a tile and the texts looking for partners."""
+    """Task function: links between the texts of a tile and the texts looking for partners.
+
+    Of the links between texts that others of the tile already connect, one is enough: so there
+    are never more links than texts, even where all texts of a tile are alike."""
     def sets_of(table: pa.Table) -> tuple[list[int], list[np.ndarray]]:
         return table.column(1).to_pylist(), [np.frombuffer(x, np.uint64) for x in table.column(2).to_pylist()]
 
@@ -154,13 +157,17 @@ def _matches(percent: int):
             shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
             order = np.argsort(shingles, kind="stable")
             shingles, owner = shingles[order], owner[order]
+            group = np.arange(len(sets))  # members with one number are connected
             for name, wanted in zip(*sets_of(seekers)):
                 lo, hi = (np.searchsorted(shingles, wanted, side) for side in ("left", "right"))
                 hits = np.repeat(hi - np.cumsum(hi - lo), hi - lo) + np.arange((hi - lo).sum())
                 common = np.bincount(owner[hits], minlength=len(sets))
-                for k in np.flatnonzero(100 * common >= percent * (len(wanted) + sizes - common)):
-                    found_a.append(name)
-                    found_b.append(names[k])
+                alike = np.flatnonzero(100 * common >= percent * (len(wanted) + sizes - common))
+                met, first = np.unique(group[alike], return_index=True)
+                found_a += [name] * len(met)
+                found_b += [names[k] for k in alike[first]]
+                if len(met) > 1:
+                    group[np.isin(group, met)] = met[0]
         return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
     return run
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from adoptlens.llm import chat, mixing, near_duplicates, neighbours, quality_rules, repeats, token_files, url_filter
@@ -44,6 +45,17 @@ def test_near_duplicates_link_alike_texts_only(spark):
     assert group == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9}
 
 
+def test_alike_texts_are_linked_without_all_their_pairs():
+    sets = [np.arange(k % 3, 40, dtype=np.uint64) for k in range(30)] + [np.arange(100, 140, dtype=np.uint64)]
+    texts = pa.table({"home": [0] * 31, "node": list(range(31)), "shingles": [s.tobytes() for s in sets]})
+    links = near_duplicates._matches(80)(texts, texts).to_pylist()
+    group = {k: {k} for k in range(31)}
+    for link in links:
+        both = group[link["a"]] | group[link["b"]]
+        group |= {k: both for k in both}
+    assert group[0] == set(range(30)) and group[30] == {30} and len(links) <= 62
+
+
 def test_operators_take_empty_tables(spark):
     empty = documents(spark, []).withColumn("source", F.lit("s")).withColumn("lang", F.lit("en"))
     for operator in (repeats.remove_repeats, near_duplicates.near_duplicates, quality_rules.quality_rules, mixing.mix_sources):
