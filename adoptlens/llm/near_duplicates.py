@@ -189,20 +189,25 @@ def _remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame, per
     wanted = rest.where("label != main").select("bucket", "node").join(homes, "bucket").select("node", "home").distinct()
     local = named.select("node", "home").distinct()
 
-    with_sets = lambda df: (df.withColumn("key", apart("node"))
-                            .join(sets.select(apart("node").alias("key"), "shingles"), "key").drop("key"))
-    volume = lambda df, name: df.groupBy("home").agg(F.ceil(F.sum(F.length("shingles")) / TILE_BYTES).cast("int").alias(name))
-    seekers, settled = cut(with_sets(wanted)), with_sets(local.join(wanted.select("home").distinct(), "home", "left_semi"))
+    # Tiles are laid out by the sets' sizes alone; the sets themselves travel once, to their tiles.
+    having = lambda df, column, name: (df.withColumn("key", apart("node")).join(
+        sets.select(apart("node").alias("key"), column.alias(name)), "key").drop("key"))
+    volume = lambda df, name: df.groupBy("home").agg(F.ceil(F.sum("bytes") / TILE_BYTES).cast("int").alias(name))
+    size = F.length("shingles")
+    seekers = cut(having(wanted, size, "bytes"))
+    settled = cut(having(local.join(wanted.select("home").distinct(), "home", "left_semi"), size, "bytes"))
     tiles = volume(seekers, "across").join(volume(settled, "down"), "home")
-    tiles = tiles.select(apart("home").alias("key"), "across", "down")
+    tiles = cut(tiles.select(apart("home").alias("key"), "across", "down"))
     part = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = (seekers.withColumn("key", apart("home")).join(tiles, "key")
-            .select("home", "node", "shingles", part("across").alias("x"), every("down").alias("y")))
-    right = (settled.withColumn("key", apart("home")).join(tiles, "key")
-             .select(F.col("home").alias("of"), F.col("node").alias("member"), F.col("shingles").alias("has"),
-                     part("down").alias("row"), every("across").alias("column")))
-    return left.groupBy("home", "x", "y").cogroup(right.groupBy("of", "column", "row")).applyInArrow(_matches(percent), "a long, b long").where("a != b")
+    placed = lambda df, x, y: having(df.withColumn("key", apart("home")).join(tiles, "key").select(
+        "home", "node", x.alias("x"), y.alias("y")), F.col("shingles"), "shingles")
+    left = placed(seekers, part("across"), every("down")).select("home", "node", "shingles", "x", "y")
+    right = placed(settled, every("across"), part("down")).select(
+        F.col("home").alias("of"), F.col("node").alias("member"), F.col("shingles").alias("has"),
+        F.col("x").alias("column"), F.col("y").alias("row"))
+    return (left.groupBy("home", "x", "y").cogroup(right.groupBy("of", "column", "row"))
+            .applyInArrow(_matches(percent), "a long, b long").where("a != b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -215,8 +220,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     repeat a text are in one group; where they also repeat the smallest `doc_id`, all of them
     are kept.  A group without any `doc_id` has a null `component_id` and is kept."""
     taken = [c for c in docs.columns if c not in ("n_shingles", "component_id", "kept")]
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in taken]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                         F.col("text"), F.xxhash64("doc_id", "text").alias("uid"))
+    # Numbered names can't clash, and what a caller doesn't select never travels.
+    packed = docs.select(*[F.col(f"`{c}`").alias(f"own_{i}") for i, c in enumerate(taken)],
+                         F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("uid"))
     rows = cut(packed.select(F.col("doc_id").alias("row"), "uid", "text").mapInArrow(
         _sketches(shingle_words), "row long, uid long, n_shingles long, node long, sketch binary"))
     classes = cut(rows.where("node is not null").groupBy("node")
@@ -262,8 +268,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
              .select("uid", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                      .otherwise(F.col("row")).alias("component_id"))
              .dropDuplicates(["uid"]).select(apart("uid").alias("key"), "n_shingles", "component_id"))
-    return (packed.select("row", "doc_id", apart("uid").alias("key")).join(found, "key")
-            .select("row.*", "n_shingles", "component_id",
+    return (packed.drop("text").withColumn("key", apart("uid")).join(found, "key")
+            .select(*[F.col(f"own_{i}").alias(c) for i, c in enumerate(taken)], "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept")))
 
 
