@@ -117,12 +117,12 @@ def eligible_base(opps: DataFrame) -> DataFrame:
     return opps.where((F.col("match_count") > 0) & ~F.coalesce(F.col("blocked") == 1, F.lit(False)))
 
 
-def _stage_counts(opps: DataFrame, rules: Rules) -> DataFrame:
+def _stage_counts(opps: DataFrame, by: tuple[str, ...]) -> DataFrame:
     registered = F.col("match_count") > 0
     integrated = registered & (F.col("integrated") == 1)
     buying = integrated & (F.col("channel_bought") == 1)
     eligible = registered & ~F.coalesce(F.col("blocked") == 1, F.lit(False))
-    return opps.agg(
+    return opps.groupBy(*by).agg(
         F.count(F.lit(1)).alias("platform_users"), F.count_if(registered).alias("registered"),
         F.count_if(integrated).alias("integrated"), F.count_if(buying).alias("buying"),
         F.count_if(eligible).alias("eligible"),
@@ -130,22 +130,24 @@ def _stage_counts(opps: DataFrame, rules: Rules) -> DataFrame:
         F.count_if(eligible & buying).alias("eligible_buying"))
 
 
-def adoption_funnel(opps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Nested stages: on platform, registered, integrated, buying."""
-    c = _stage_counts(opps, rules)
+def adoption_funnel(opps: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
+    """Nested stages: on platform, registered, integrated, buying; of all
+    platform users or per columns `by` of the opportunities."""
+    c = _stage_counts(opps, by)
     stages = [(1, "On platform", "platform_users"), (2, "Registered", "registered"),
               (3, "Integrated", "integrated"), (4, "Buying", "buying")]
     rows = [F.struct(F.lit(n).alias("stage_no"), F.lit(s).alias("stage"),
                      F.col(col).alias("users")) for n, s, col in stages]
-    return c.select(F.col("platform_users").alias("_all"), F.explode(F.array(*rows)).alias("r")) \
-        .select("r.stage_no", "r.stage", "r.users",
+    return c.select(*by, F.col("platform_users").alias("_all"), F.explode(F.array(*rows)).alias("r")) \
+        .select(*by, "r.stage_no", "r.stage", "r.users",
                 pct("r.users", "_all", num_scale=0, den_scale=0).alias("pct_of_platform"))
 
 
-def funnel_rates(opps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def funnel_rates(opps: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """Reach rates over all platform users, conversion rates over the
-    eligible base (registered and not blocked)."""
-    c = _stage_counts(opps, rules)
+    eligible base (registered and not blocked); overall or per columns `by`
+    of the opportunities."""
+    c = _stage_counts(opps, by)
 
     def rate(n: str, d: str) -> Column:
         return pct(n, d, num_scale=0, den_scale=0)
@@ -225,15 +227,17 @@ def action_plan(opps: DataFrame, sellers: DataFrame, supervisors: DataFrame,
         .orderBy(*plan_order())
 
 
-def platform_base_sales(fact: DataFrame, opps: DataFrame) -> DataFrame:
-    """Sales whose (customer, branch) pair the platform lists, each sale once.
+def platform_base_sales(fact: DataFrame, opps: DataFrame,
+                        by: tuple[str, ...] = ("customer_id", "branch_id")) -> DataFrame:
+    """Sales whose (customer, branch) pair the platform lists, each sale once,
+    per pair or per other columns of the fact.
 
     A semi join on the pair: listing a pair twice cannot double a sale, and a
     customer alone never qualifies a sale of its other branch."""
     pairs = opps.select("customer_id", "branch_id") \
         .where(F.col("customer_id").isNotNull() & F.col("branch_id").isNotNull()).distinct()
     sales = fact.join(pairs, ["customer_id", "branch_id"], "left_semi")
-    return sales.groupBy("customer_id", "branch_id").agg(
+    return sales.groupBy(*by).agg(
         F.count(F.lit(1)).alias("invoices"), total("amount").alias("revenue"),
         total_where(F.col("is_channel") == 1).alias("channel_revenue"))
 

@@ -92,26 +92,30 @@ def channel_share(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .alias("channel_share_pct"))
 
 
-def average_ticket(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Revenue per invoice per cycle, overall and through the channel."""
+def average_ticket(fact: DataFrame, rules: Rules = DEFAULT_RULES,
+                   by: tuple[str, ...] = ("cycle_label",)) -> DataFrame:
+    """Revenue per invoice, overall and through the channel, per cycle or per
+    other columns of the fact."""
     df = fact.withColumn("cycle_label", cycle_label("issued_on", rules.cycle_start_month))
-    agg = df.groupBy("cycle_label").agg(
+    agg = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("invoices"), total("amount").alias("_rev"),
         F.count_if(channel_row()).alias("channel_invoices"),
         total_where(channel_row()).alias("_crev"))
     return agg.select(
-        "cycle_label", "invoices",
+        *by, "invoices",
         ratio("_rev", "invoices").alias("avg_ticket"),
         "channel_invoices",
         ratio("_crev", "channel_invoices").alias("channel_avg_ticket"))
 
 
 def revenue_per_buyer(fact: DataFrame, anchor_day: Column,
-                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+                      rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ("period",)) -> DataFrame:
+    """Channel revenue per distinct channel buyer, per period or per other
+    columns of the fact."""
     df = fact.withColumn("period", period_of(anchor_day, rules))
-    agg = df.groupBy("period").agg(total_where(channel_row()).alias("channel_revenue"),
-                                   channel_buyers().alias("channel_buyers"))
-    return agg.select("period", "channel_revenue", "channel_buyers",
+    agg = df.groupBy(*by).agg(total_where(channel_row()).alias("channel_revenue"),
+                              channel_buyers().alias("channel_buyers"))
+    return agg.select(*by, "channel_revenue", "channel_buyers",
                       ratio("channel_revenue", "channel_buyers").alias("revenue_per_buyer"))
 
 

@@ -53,9 +53,10 @@ def load_erp_extracts(spark: SparkSession, folder: str, target: str | None = Non
     return quality.constraint_summary(loaded)
 
 
-def load_erp_csv(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """The same load from CSV extract files `<folder>/<table>.csv`."""
-    frames = {s.name: load_csv(spark, f"{folder.rstrip('/')}/{s.name}.csv", s.schema)
+def load_erp_csv(spark: SparkSession, folder: str, target: str, **options: str) -> DataFrame:
+    """The same load from CSV extract files `<folder>/<table>.csv`, with
+    further read `options`."""
+    frames = {s.name: load_csv(spark, f"{folder.rstrip('/')}/{s.name}.csv", s.schema, **options)
               for s in ERP_TABLES}
     return quality.constraint_summary(reload_tables(spark, frames, target))
 

@@ -2,9 +2,9 @@
 
 Extracts are UTF-8, comma-separated, LF-terminated, with a header line; an
 empty field is null.  Loads use the declared schema and fail fast on a
-malformed value instead of silently nulling it.  Quoted values may hold
-line breaks, so each file is read whole by one task; extracts are written
-as many part files, which keeps the read parallel.
+malformed value instead of silently nulling it.  A large file is read by
+many tasks.  Where quoted values hold line breaks, that load must ask for
+`multiLine`, and each file is then read whole by one task.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ CSV_OPTIONS = dict(header="true", lineSep="\n", encoding="UTF-8", quote='"', esc
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
-    """Typed read of CSV extracts."""
-    opts = {**CSV_OPTIONS, "mode": "FAILFAST", "multiLine": "true", **options}
+    """Typed read of CSV extracts; `multiLine="true"` for values with line breaks."""
+    opts = {**CSV_OPTIONS, "mode": "FAILFAST", **options}
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
@@ -32,7 +32,10 @@ def export_frame(df: DataFrame, money: tuple[str, ...] = (), digits: int = 4) ->
 
 
 def export_partitioned(df: DataFrame, path: str, by: list[str], **options: str) -> None:
-    """One CSV extract folder per value of `by` (nulls get their own), rows
-    of each value written by the tasks that hold them, with no global sort."""
+    """One CSV extract folder per value of `by` (nulls get their own).
+
+    Rows of one value are gathered, so small values get one file; adaptive
+    execution splits a value with very many rows over several tasks and files."""
     opts = {**CSV_OPTIONS, **options}
-    df.repartition(*by).write.mode("errorifexists").partitionBy(*by).options(**opts).csv(path)
+    (df.hint("rebalance", *[F.col(c) for c in by])
+     .write.mode("errorifexists").partitionBy(*by).options(**opts).csv(path))

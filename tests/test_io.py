@@ -76,7 +76,7 @@ def test_export_round_trip_keeps_quotes_accents_and_nulls(spark, scratch):
     text = "".join(open(f, encoding="utf-8").read() for f in files)
     assert text.startswith("invoice_no,issued_at,") and "\r" not in text
     assert '"A, ""B"""' in text
-    typed = load_csv(spark, os.path.dirname(files[0]), MOVEMENTS.schema)
+    typed = load_csv(spark, os.path.dirname(files[0]), MOVEMENTS.schema, multiLine="true")
     assert sorted(r.invoice_no for r in typed.collect()) == [1, 2, 3]
 
 
