@@ -1,9 +1,9 @@
 """Document quality rules, with lines that a host repeats across its documents.
 
-A line is boilerplate of its host if it stands in more of the host's documents than a limit,
-each time in other surroundings.  The surroundings matter: copies of one text repeat its lines
-too, but always between the same neighbours, and which copy stays is for duplicate removal to
-decide.  Boilerplate lines are removed; documents that consist mostly of them are rejected.
+A line is boilerplate of its host if it stands in more of the host's documents than a limit.
+Copies of one text count as one document: they repeat its lines too, but which copy stays is for
+duplicate removal to decide.  Boilerplate lines are removed; documents that consist mostly of
+them are rejected.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from adoptlens.sources.tables import read_table
 
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
-#: A host's boilerplate stands in at least so many of its documents, and in this share of them.
+#: A host's boilerplate stands in at least so many of its different texts, and in this share of them.
 MIN_DOCUMENTS, MAX_SHARE = 20, 0.05
 #: Share of its words that a document may lose with boilerplate lines.
 MAX_LOSS = 0.5
@@ -68,14 +68,13 @@ def boilerplate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, max_s
     """Hashes of each host's boilerplate lines, as (`host`, `common`).
 
     There are at most (lines of a document / `max_share`) of them for a host, on average."""
-    hashes = docs.select("host", F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD_PATTERN)),
-                                             _line_hash).alias("h"))
-    placed = hashes.select("host", F.explode(F.expr(
-        "array_distinct(transform(h, (x, i) -> named_struct('line', x, 'around',"
-        " xxhash64(if(i > 0, h[i - 1], 0L), if(i < size(h) - 1, h[i + 1], 0L)))))")).alias("at"))
-    spread = (placed.select("host", "at.line", "at.around").distinct()
+    copy = F.xxhash64("text").alias("copy")
+    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD_PATTERN))
+    texts = (docs.select("host", copy, F.array_distinct(F.transform(lines, _line_hash)).alias("lines"))
+             .groupBy("host", "copy").agg(F.first("lines").alias("lines")))
+    spread = (texts.select("host", F.explode("lines").alias("line"))
               .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents))
-    sizes = docs.groupBy("host").agg(F.count("*").alias("documents"))
+    sizes = docs.select("host", copy).distinct().groupBy("host").agg(F.count("*").alias("documents"))
     return (spread.join(sizes, "host").where(F.col("n") > max_share * F.col("documents"))
             .groupBy("host").agg(F.collect_list("line").alias("common")))
 
@@ -86,7 +85,7 @@ def quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     Adds the column `quality`: `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`,
     `n_repeat_words`, `base_failed` (under 50 words, or over half of them in repeated windows of
     three), `n_left` (words outside boilerplate) and `kept`.  Null texts count as empty and stay
-    null, null hosts as one host, and repeated rows as documents of the same surroundings."""
+    null, null hosts as one host, and repeated texts of a host as one document of it."""
     packed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
     common = cut(boilerplate_lines(packed))
     held = common.agg(F.coalesce(F.sum(F.size("common") + 1), F.lit(0))).first()[0]

@@ -86,3 +86,18 @@ def test_hilbert_places_are_one_step_apart():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     ordered = cells[np.argsort(neighbours.hilbert_keys(cells, 3))]
     assert (np.abs(np.diff(ordered, axis=0)).sum(1) == 1).all()
+
+
+def left_of(spark, texts):
+    """Text that the quality rules leave of each document of one host."""
+    docs = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    return {r.doc_id: r.text for r in quality_rules.quality_rules(docs).collect()}
+
+
+def test_lines_count_once_for_each_different_text(spark):
+    letters = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    body = lambda i: f"story {letters(i)}\nends {letters(i)}"
+    menu = "home\nnews\nsports\ncontact"
+    often = "\n".join(f"part {letters(i)}\nnext" for i in range(40))
+    texts = [f"{menu}\n{body(i)}" for i in range(30)] + [often] + ["copied\ntext"] * 40
+    assert left_of(spark, texts) == dict(enumerate([body(i) for i in range(30)] + texts[30:]))
