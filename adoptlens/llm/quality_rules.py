@@ -43,7 +43,10 @@ def _repeated_words(words: str) -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D0-9]+", " ")))
+    """Equal for lines that differ in case, gaps or numbers only; lines without letters, such as
+    rows of figures, have to be the same."""
+    words = F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D0-9]+", " "))
+    return F.xxhash64(F.when(line.rlike(r"\p{L}"), words).otherwise(line))
 
 
 def _measured(docs: DataFrame) -> DataFrame:

@@ -101,3 +101,9 @@ def test_lines_count_once_for_each_different_text(spark):
     often = "\n".join(f"part {letters(i)}\nnext" for i in range(40))
     texts = [f"{menu}\n{body(i)}" for i in range(30)] + [often] + ["copied\ntext"] * 40
     assert left_of(spark, texts) == dict(enumerate([body(i) for i in range(30)] + texts[30:]))
+
+
+def test_lines_of_figures_differ_by_their_figures(spark):
+    letters = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    texts = [f"total {letters(i)}\n{i} {i * i}\n| {i} | 7 |\n2024\nend {letters(i)}" for i in range(30)]
+    assert left_of(spark, texts) == {i: t.replace("\n2024", "") for i, t in enumerate(texts)}
