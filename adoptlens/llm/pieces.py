@@ -38,6 +38,22 @@ def space_cuts(data: np.ndarray) -> np.ndarray:
     return (data == 32) & (np.concatenate([[0], data[:-1]]) != 32)
 
 
+def cuts_around(tokens: list[str], cuts: Callable[[np.ndarray], np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """`cuts` without those inside or at the edge of `tokens`, which a tokenizer finds in a text
+    before it applies its pattern; some of them depend on what stands beside them."""
+    wanted = [x.encode() for x in tokens if x]
+
+    def run(data: np.ndarray) -> np.ndarray:
+        found, text = cuts(data), data.tobytes()
+        for token in wanted:
+            at = text.find(token)
+            while at >= 0:
+                found[at:at + len(token) + 1] = False
+                at = text.find(token, at + 1)
+        return found
+    return run
+
+
 class SegmentEncoder:
     """Encodes texts with `encode`, which takes a list of segments and returns their ids."""
 

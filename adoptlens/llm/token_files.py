@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adoptlens.llm.lineage import cut
-from adoptlens.llm.pieces import SegmentEncoder, byte_level_cuts
+from adoptlens.llm.pieces import SegmentEncoder, byte_level_cuts, cuts_around
 from adoptlens.llm.words import batches, mix
 from adoptlens.session import job_dir, run_id
 from adoptlens.sources.tables import read_table
@@ -127,10 +127,16 @@ class Shard:
             return np.frombuffer(file.read(4 * int(length)), "<u4")
 
 
+def segment_encoder(model: Tokenizer) -> SegmentEncoder:
+    """The ids of a byte-level tokenizer, by segment."""
+    added = [x.content for x in model.get_added_tokens_decoder().values()]
+    return SegmentEncoder(lambda x: [e.ids for e in model.encode_batch_fast(x, add_special_tokens=False)],
+                          cuts_around(added, byte_level_cuts))
+
+
 def _write(folder: str, tokenizer: str):
     def run(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Tokenizer.from_file(tokenizer)
-        encoder = SegmentEncoder(lambda x: [e.ids for e in model.encode_batch_fast(x, add_special_tokens=False)], byte_level_cuts)
+        encoder = segment_encoder(Tokenizer.from_file(tokenizer))
         store, base = _open(folder)
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
