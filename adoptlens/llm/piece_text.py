@@ -56,15 +56,21 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
-    """`doc_id` and `text` from ids.  The sign U+2581 in a text comes back as a space."""
+    """`encoded` with the column `text`, decoded from `ids`.  The sign U+2581 in a text comes back
+    as a space."""
     def run(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_file=model)
         for batch in table:
             texts = [processor.decode(x or []) for x in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+            yield batch.append_column("text", pa.array(texts, pa.string()))
+    return encoded.mapInArrow(run, encoded.withColumn("text", F.lit("")).schema)
+
+
+def code_pieces(docs: DataFrame, model: str) -> DataFrame:
+    """As `encode_pieces`, with `text_crc32`: the checksum of the text that the ids decode to."""
+    return decode_pieces(encode_pieces(docs, model), model).select("doc_id", "n_tokens", "ids", F.crc32("text").alias("text_crc32"))
 
 
 def piece_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids of every document under the model in TOKENIZER_DIR."""
-    return encode_pieces(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    """Ids of every document under the model in TOKENIZER_DIR, and the checksum of their text."""
+    return code_pieces(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))

@@ -32,8 +32,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return piece_text.encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], piece_text.MODEL))
+    """Token ids of each document, and the checksum of the text that they decode to."""
+    return piece_text.code_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], piece_text.MODEL))
 
 
 STAGES = [("quality rules", good_quality), ("near duplicates", one_of_each), ("repeated passages", without_repeats),
