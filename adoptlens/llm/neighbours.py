@@ -3,6 +3,9 @@
 Each curve orders all vectors by their place on a Hilbert curve through a random projection.
 The order is divided into windows of bounded size; a query is compared with the vectors of its
 own and the neighbouring windows, and the finds of all curves are merged and ranked.
+
+Equal vectors take one place together, with as many of their ids as an answer can hold, so copies
+neither crowd the curves nor get lost.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from adoptlens.llm.lineage import cut
 from adoptlens.sources.tables import read_table
 
 CURVES, AXES, BITS = 8, 8, 6
+#: Bits that order different vectors in one cell of a curve's grid.
+TIE_BITS = 63 - AXES * BITS
 WINDOW_ROWS = 4096
 #: Share of each curve that a query looks at.  Vectors without clusters need a large one.
 REACH = 0.2
@@ -51,7 +56,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _keys(vectors: pa.Array) -> pa.Array:
-    """Each vector's place on every curve, from 0 to 1."""
+    """The cell of each vector on every curve, by its number along the curve."""
     x = _matrix(vectors)
     x = x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
     out = []
@@ -59,8 +64,8 @@ def _keys(vectors: pa.Array) -> pa.Array:
         random = np.random.default_rng([17, curve])
         spread = x @ random.standard_normal((x.shape[1], AXES)) + random.uniform(-0.5, 0.5, AXES)
         cells = np.clip((spread + 3.5) / 7 * (1 << BITS), 0, (1 << BITS) - 1)
-        out.append(hilbert_keys(cells, BITS) / 2.0 ** (AXES * BITS))
-    return pa.FixedSizeListArray.from_arrays(pa.array(np.stack(out, 1).ravel()), CURVES).cast(pa.list_(pa.float64()))
+        out.append(hilbert_keys(cells, BITS).astype(np.int64))
+    return pa.FixedSizeListArray.from_arrays(pa.array(np.stack(out, 1).ravel()), CURVES).cast(pa.list_(pa.int64()))
 
 
 def _nearest(k: int):
@@ -68,12 +73,13 @@ def _nearest(k: int):
     def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
         out = [[], [], []]
         if len(queries) and len(rows):
-            ids, names = rows["vec_id"].to_numpy(), queries["asker"].to_numpy()
+            held, names = rows["ids"].combine_chunks(), queries["asker"].to_numpy()
+            ids, owner = held.flatten().to_numpy(), np.repeat(np.arange(len(held)), held.value_lengths().to_numpy())
             vectors = _matrix(rows["vector"].combine_chunks())
             wanted = _matrix(queries["wanted"].combine_chunks())
             for lo in range(0, len(names), 512):
                 for name, scores in zip(names[lo:lo + 512], wanted[lo:lo + 512] @ vectors.T):
-                    scores = np.where(ids == name, -np.inf, scores)
+                    scores = np.where(ids == name, -np.inf, scores[owner])
                     least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
                     at = np.flatnonzero((scores >= least) & (scores > -np.inf))
                     at = at[np.lexsort((ids[at], -scores[at]))][:k]
@@ -95,20 +101,27 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reac
              " and forall(vector, x -> x is not null and not isnan(x) and abs(x) != double('infinity'))")
     clean = lambda df: (df.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<double>").alias("vector"))
                         .where(valid).groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    placed = lambda df: df.select("vec_id", "vector", F.posexplode(F.arrow_udf(_keys, "array<double>")("vector")).alias("curve", "place"))
-    # Equal vectors have one place; their ids spread them over windows.
-    spread = F.col("place") + F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) / F.lit(2.0**69)
-    rows = cut(placed(clean(vectors)).withColumn("place", spread))
+    # Different vectors of one cell get another order on every curve, equal ones never part.
+    twin = F.xxhash64("vector").alias("twin")
+    placed = lambda df: (df.select("*", F.posexplode(F.arrow_udf(_keys, "array<long>")("vector")).alias("curve", "cell"))
+                         .withColumn("place", F.shiftleft("cell", TIE_BITS) + F.pmod(F.xxhash64("twin", "curve"), F.lit(1 << TIE_BITS)))
+                         .drop("twin", "cell"))
+    # A query's own id may be among those kept.
+    first = F.row_number().over(Window.partitionBy("twin", "vector").orderBy("vec_id"))
+    distinct = (clean(vectors).select("vec_id", "vector", twin).withColumn("copy", first).where(F.col("copy") <= k + 1)
+                .groupBy("twin", "vector").agg(F.collect_list("vec_id").alias("ids")))
+    rows = cut(placed(distinct))
     total = rows.where("curve = 0").count()
     windows = max(1, -(-total // WINDOW_ROWS))
     sample = rows.sample(min(1.0, SAMPLE_ROWS / max(1, total)), seed=3)
-    steps = [i / windows for i in range(1, windows)]
-    borders = (sample.groupBy("curve").agg(F.percentile_approx("place", steps, 10_000).alias("borders")) if steps
-               else rows.select("curve", F.array().cast("array<double>").alias("borders")).distinct())
+    # Percentiles of Spark's own would round places to doubles and join those of a crowded cell.
+    borders = (sample.groupBy("curve").agg(F.sort_array(F.collect_list("place")).alias("places"))
+               .select("curve", F.expr(f"transform(sequence(1, {windows - 1}), i -> places[cast(i * size(places) / {windows} as int)])").alias("borders"))
+               if windows > 1 else rows.select("curve", F.array().cast("array<long>").alias("borders")).distinct())
     at = F.expr("size(filter(borders, b -> b < place))")
     beside = max(1, round(reach * windows / 2)) if windows > 1 else 0
-    candidates = rows.join(F.broadcast(borders), "curve").select("curve", at.alias("window"), "vec_id", "vector")
-    asked = (placed(clean(queries)).withColumn("place", spread).join(F.broadcast(borders), "curve").withColumn("at", at)
+    candidates = rows.join(F.broadcast(borders), "curve").select("curve", at.alias("window"), "ids", "vector")
+    asked = (placed(clean(queries).select("vec_id", "vector", twin)).join(F.broadcast(borders), "curve").withColumn("at", at)
              .select(F.col("curve").alias("on"), F.col("vec_id").alias("asker"), F.col("vector").alias("wanted"), F.explode(F.sequence(
                  F.greatest(F.lit(0), F.least(F.col("at"), F.lit(windows - 1 - beside)) - beside),
                  F.least(F.lit(windows - 1), F.greatest(F.col("at"), F.lit(beside)) + beside))).alias("near")))

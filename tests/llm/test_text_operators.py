@@ -107,3 +107,19 @@ def test_lines_of_figures_differ_by_their_figures(spark):
     letters = lambda i: "".join(chr(97 + int(d)) for d in str(i))
     texts = [f"total {letters(i)}\n{i} {i * i}\n| {i} | 7 |\n2024\nend {letters(i)}" for i in range(30)]
     assert left_of(spark, texts) == {i: t.replace("\n2024", "") for i, t in enumerate(texts)}
+
+
+def test_copies_of_a_vector_are_all_found(spark):
+    random = np.random.default_rng(5)
+    # Unit vectors, so that none is nearer to a copy than the other copies.
+    points = random.standard_normal((27000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    copies = np.sort(random.permutation(len(points))[:9000])
+    points[copies] = points[copies[0]]
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "vector": pa.array(list(points))}))
+    asked = [int(copies[3]), int(copies[-1])]
+    got = neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id").isin(asked)), k=20)
+    found = {}
+    for r in got.orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {q: [int(i) for i in copies if i != q][:20] for q in asked}
