@@ -1,12 +1,14 @@
-"""Toxicity scores from two Kneser-Ney language models, one per class.
+"""Toxicity scores from the words of two classes, smoothed as in Kneser-Ney language models.
 
-An expression counts once per document.  What a class has seen too rarely falls back on the
-beginning of the word, counted by how many different words continue it, and then on counts of the
-whole corpus, which both classes share.  So an inflected form that no labelled text has is still
-known by its stem.  A text's score compares its log-likelihoods under both models, normalised by
-length, and is calibrated to a probability on labelled texts that were not counted.
+A word counts once per document.  What a class has seen too rarely falls back on the beginning of
+the word, counted by the documents of all its words, and then on counts of the whole
+corpus, which both classes share.  So an inflected form that no labelled text has is still known
+by its stem.  A text's evidence is the sum of its clearly toxic log ratios, normalised by length;
+it is calibrated to a probability on labelled texts that were not counted.
 
-Words are hashed, so the models have a fixed size: about 25 MB go to each executor.
+Words are known by their full hash.  For a word that no labelled text holds, the shared counts
+cancel out of the ratio, so only words of labelled texts are counted in the corpus, and the
+labelled sample bounds what goes to each executor.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,6 @@ from adoptlens.llm.lineage import apart
 from adoptlens.llm.words import batches, mix, word_hashes
 from adoptlens.sources.tables import read_table
 
-WORDS = 1 << 20
 #: Bytes of a word that count as its beginning.
 STEM_BYTES = 5
 #: Labelled documents per class that are counted, and those that calibrate the score.
@@ -35,58 +35,89 @@ EVIDENCE = 3.0
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bucket of every word and of its beginning, and each word's text."""
+    """Hash of every word and of its beginning, and each word's text."""
     words, first = word_hashes(texts, lower=True)
     stems, _ = word_hashes(texts, lower=True, stem=STEM_BYTES)
-    bucket = lambda x: (x & np.uint64(WORDS - 1)).astype(np.int64)
-    return bucket(words), bucket(stems), np.repeat(np.arange(len(texts)), np.diff(first))
+    return words.view(np.int64), stems.view(np.int64), np.repeat(np.arange(len(texts)), np.diff(first))
 
 
-def _counts(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each class, and of all, that hold each word; and the same summed over the
-    words of each beginning."""
+def _once(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As `_grams`, with each different word of a text once."""
+    words, stems, text = _grams(texts)
+    _, at = np.unique(mix(words.view(np.uint64) + mix(text.astype(np.uint64) + np.uint64(1))), return_index=True)
+    return words[at], stems[at], text[at]
+
+
+def _find(known: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Place of each gram among the sorted `known`, or -1."""
+    if not len(known):
+        return np.full(len(grams), -1)
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    return np.where(known[at] == grams, at, -1)
+
+
+def _class_counts(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of each class that hold each word."""
     for batch in batches(table, "text", 32 << 20):
-        words, stems, text = _grams(batch.column("text"))
-        _, once = np.unique(text * WORDS + words, return_index=True)
-        group = batch.column("class").to_numpy(zero_copy_only=False)[text[once]]
-        for is_stem, grams in ((False, words[once]), (True, stems[once])):
-            sums = [np.bincount(x, minlength=WORDS) for x in (grams[group == 0], grams[group == 1], grams)]
-            held = np.flatnonzero(sums[2])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([is_stem] * len(held), pa.bool_()), pa.array(held),
-                 *[pa.array(x[held].astype(np.int64)) for x in sums]], ["is_stem", "gram", "ordinary", "toxic", "everywhere"])
+        words, stems, text = _once(batch.column("text"))
+        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[text]
+        held, first, at = np.unique(words, return_index=True, return_inverse=True)
+        sums = [np.bincount(at[toxic == k], minlength=len(held)).astype(np.int64) for k in (0, 1)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (held, stems[first], *sums)], ["word", "stem", "ordinary", "toxic"])
+
+
+def _corpus_counts(known):
+    """Task function: documents that hold each known word (kind 0), the same summed over all words
+    of each known beginning (kind 1), and over all words (kind 2)."""
+    def run(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.zeros(len(x), np.int64) for x in known.value] + [np.zeros(1, np.int64)]
+        for batch in batches(table, "text", 32 << 20):
+            *grams, _ = _once(batch.column("text"))
+            for total, names, found in zip(sums, known.value, grams):
+                at = _find(names, found)
+                total += np.bincount(at[at >= 0], minlength=len(names))
+            sums[2] += len(grams[0])
+        for kind, total in enumerate(sums):
+            held = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(held), kind, np.int32)), pa.array(held), pa.array(total[held])],
+                                             ["kind", "place", "documents"])
+    return run
 
 
 class Models:
-    """Log-likelihood ratio of each word, toxic to ordinary."""
+    """Log-likelihood ratio of each word, toxic to ordinary.
 
-    def __init__(self, word_rows: dict[str, np.ndarray], stem_rows: dict[str, np.ndarray]):
-        def dense(rows, name):
-            out = np.zeros(WORDS)
-            out[rows["gram"]] = rows[name]
-            return out
+    `words` and `stems` are sorted hashes, `stem_of` has each word's place in `stems`, `classes`
+    the documents of each class that hold each word, and `everywhere` the counts of the corpus
+    for words, for beginnings and in total."""
 
+    def __init__(self, words: np.ndarray, stems: np.ndarray, stem_of: np.ndarray,
+                 classes: list[np.ndarray], everywhere: list[np.ndarray]):
         def discounted(counts):
             kept = np.maximum(counts - DISCOUNT, 0) / max(1.0, counts.sum())
             return kept, 1 - kept.sum()
 
-        words, stems = dense(word_rows, "everywhere"), dense(stem_rows, "everywhere")
-        shared = (stems + 0.5) / (stems.sum() + 0.5 * WORDS)
-        self.all_words, self.all_stems = np.maximum(words, 1).astype(np.float32), np.maximum(stems, 1).astype(np.float32)
-        self.words, self.stems = [], []
-        for name in ("ordinary", "toxic"):
-            kept, rest = discounted(dense(stem_rows, name))
-            begins = kept + rest * shared
-            kept, rest = discounted(dense(word_rows, name))
-            self.words.append(kept.astype(np.float32))
-            self.stems.append((rest * begins).astype(np.float32))
+        all_words, all_stems, total = (np.maximum(x, 1) for x in everywhere)
+        by_word, by_stem, by_none = [], [], []
+        for counts in classes:
+            kept, rest = discounted(np.bincount(stem_of, counts, len(stems)))
+            begins = kept + rest * all_stems / total
+            seen, left = discounted(counts)
+            by_word.append(np.log(seen + left * begins[stem_of] * all_words / all_stems[stem_of]))
+            by_stem.append(np.log(left * begins))
+            by_none.append(np.log(left * rest))
+        self.words, self.stems = words, stems
+        # The last value is for what isn't known.
+        self.by_word = (by_word[1] - by_word[0]).astype(np.float32)
+        self.by_stem = np.append(by_stem[1] - by_stem[0], by_none[1] - by_none[0]).astype(np.float32)
 
     def ratios(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Evidence for toxicity (a sum of log ratios) and number of words of each text."""
         words, stems, text = _grams(texts)
-        ending = self.all_words[words] / self.all_stems[stems]
-        ordinary, toxic = (np.log(self.words[k][words] + self.stems[k][stems] * ending) for k in (0, 1))
-        ratio = toxic - ordinary
+        at = _find(self.words, words)
+        ratio, new = np.zeros(len(words), np.float32), at < 0
+        ratio[~new] = self.by_word[at[~new]]
+        ratio[new] = self.by_stem[_find(self.stems, stems[new])]
         return (np.bincount(text, np.where(ratio > EVIDENCE, ratio, 0.0), len(texts)),
                 np.bincount(text, minlength=len(texts)))
 
@@ -125,16 +156,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     share = [min(1.0, TRAINING_DOCUMENTS / sizes.get((False, k), 1)) for k in (0, 1)]
     counted = ~F.col("calibrates") & (F.col("draw") < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
     texts = docs.select(apart(F.col("doc_id").cast("long")).alias("key"), "text")
-    grouped = (texts.join(known.where(counted).select("key", "toxic"), "key", "left")
-               .select("text", F.coalesce("toxic", F.lit(-1)).alias("class")))
-    counts = (grouped.mapInArrow(_counts, "is_stem boolean, gram long, ordinary long, toxic long, everywhere long")
-              .groupBy("is_stem", "gram").agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "everywhere")])
-              .select("is_stem", F.col("gram").cast("int").alias("gram"), "ordinary", "toxic", "everywhere"))
-    # At most WORDS rows for words and as many for beginnings.
-    table = counts.toArrow()
-    rows = [{c: part[c].to_numpy() for c in part.column_names[1:]}
-            for part in (table.filter(pa.compute.equal(table["is_stem"], stem)) for stem in (False, True))]
-    models = spark.sparkContext.broadcast(Models(*rows))
+    counts = (texts.join(known.where(counted).select("key", "toxic"), "key").select("text", "toxic")
+              .mapInArrow(_class_counts, "word long, stem long, ordinary long, toxic long")
+              .groupBy("word", "stem").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    # At most the different words of the labelled sample.
+    table = counts.toArrow().sort_by("word")
+    words, stem, *classes = (table[c].to_numpy() for c in ("word", "stem", "ordinary", "toxic"))
+    stems, stem_of = np.unique(stem, return_inverse=True)
+    names = spark.sparkContext.broadcast((words, stems))
+    found = (texts.select("text").mapInArrow(_corpus_counts(names), "kind int, place long, documents long")
+             .groupBy("kind", "place").agg(F.sum("documents").alias("documents")).toArrow())
+    kind, place, documents = (found[c].to_numpy() for c in ("kind", "place", "documents"))
+    everywhere = [np.zeros(n) for n in (len(words), len(stems), 1)]
+    for k, sums in enumerate(everywhere):
+        sums[place[kind == k]] = documents[kind == k]
+    models = spark.sparkContext.broadcast(Models(words, stems, stem_of, classes, everywhere))
 
     def ratios(texts: pa.Array) -> pa.Array:
         parts = [models.value.ratios(texts.slice(lo, 1000)) for lo in range(0, len(texts), 1000)]
