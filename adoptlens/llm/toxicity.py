@@ -1,7 +1,7 @@
 """Toxicity scores from the words of two classes, smoothed as in Kneser-Ney language models.
 
 A word counts once per document.  What a class has seen too rarely falls back on the beginning of
-the word, counted by the documents of all its words, and then on counts of the whole
+the word, counted by how many different words continue it, and then on counts of the whole
 corpus, which both classes share.  So an inflected form that no labelled text has is still known
 by its stem.  A text's evidence is the sum of its clearly toxic log ratios, normalised by length;
 it is calibrated to a probability on labelled texts that were not counted.
@@ -100,7 +100,7 @@ class Models:
         all_words, all_stems, total = (np.maximum(x, 1) for x in everywhere)
         by_word, by_stem, by_none = [], [], []
         for counts in classes:
-            kept, rest = discounted(np.bincount(stem_of, counts, len(stems)))
+            kept, rest = discounted(np.bincount(stem_of, counts > 0, len(stems)))
             begins = kept + rest * all_stems / total
             seen, left = discounted(counts)
             by_word.append(np.log(seen + left * begins[stem_of] * all_words / all_stems[stem_of]))

@@ -30,14 +30,15 @@ def test_no_labels_and_no_documents(spark):
 
 
 def test_words_are_no_evidence_for_unrelated_ones(spark):
-    # Made up: "zorgle" marks the toxic texts.  Another word has the same last 20 bits of its hash.
+    # Made up: "zorgle" marks the toxic texts.  Another word has the same last 20 bits of its hash,
+    # and one more begins like it, but a single word doesn't make a beginning toxic.
     names = [f"{i}" for i in range(6_000_000)]
     last = lambda x: word_hashes(pa.array(x), lower=True)[0] & np.uint64((1 << 20) - 1)
     alike = names[np.flatnonzero(last(names) == last(["zorgle"]))[0]]
     plain = lambda i: " ".join(f"plain{(i * k) % 37} text" for k in range(1, 30))
     rows = [(i, plain(i) + " zorgle" * (10 * (i % 2))) for i in range(300)]
-    rows += [(900 + k, plain(2) + f" {word}" * 10) for k, word in enumerate(["text", alike, "zorgle"])]
+    rows += [(900 + k, plain(2) + f" {word}" * 10) for k, word in enumerate(["text", alike, "zorglx", "zorgle"])]
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.toxicity for r in score_toxicity(docs, labels).where("doc_id >= 900").collect()}
-    assert got[900] == got[901] < 0.5 < got[902]
+    assert got[900] == got[901] == got[902] < 0.5 < got[903]
