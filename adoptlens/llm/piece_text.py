@@ -7,7 +7,9 @@ is encoded alike whatever comes before it, so segments need nothing of each othe
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,40 +37,60 @@ def segment_encoder(model: sentencepiece.SentencePieceProcessor) -> SegmentEncod
     return SegmentEncoder(encode, space_cuts)
 
 
-def _encoded(path: str):
-    def run(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = segment_encoder(sentencepiece.SentencePieceProcessor(model_file=path))
-        for batch in batches(table, "text", 4 << 20):
-            # A text's own first space isn't the one that the model adds.
-            texts = pa.array([" " + x if x else x for x in batch.column("text").to_pylist()], pa.large_string())
-            ids, first = encoder(texts)
-            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first)), lists], ["doc_id", "n_tokens", "ids"])
-    return run
+@lru_cache(maxsize=1)
+def _loaded(path: str) -> tuple[sentencepiece.SentencePieceProcessor, SegmentEncoder]:
+    """The model and its encoder; one process keeps them, and the segments known, for later tasks."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    return model, segment_encoder(model)
+
+
+def _encoded(batch: pa.RecordBatch, path: str) -> tuple[pa.Array, pa.ListArray]:
+    """Number of ids and ids of each text of a batch."""
+    # A text's own first space isn't the one that the model adds.
+    texts = pa.array([" " + x if x else x for x in batch.column("text").to_pylist()], pa.large_string())
+    ids, first = _loaded(path)[1](texts)
+    return pa.array(np.diff(first)), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32)))
+
+
+def _decoded(ids: pa.ListArray, path: str) -> list[str]:
+    model = _loaded(path)[0]
+    return [model.decode(x or []) for x in ids.to_pylist()]
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """`doc_id`, `n_tokens` and `ids` of every document; null and empty texts have no ids.
 
     `model` is the path of a SentencePiece model that every executor can read."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _encoded(model), "doc_id long, n_tokens long, ids array<int>")
+    def run(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches(table, "text"):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_encoded(batch, model)], ["doc_id", "n_tokens", "ids"])
+    return _keyed(docs).mapInArrow(run, "doc_id long, n_tokens long, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """`encoded` with the column `text`, decoded from `ids`.  The sign U+2581 in a text comes back
     as a space."""
     def run(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = sentencepiece.SentencePieceProcessor(model_file=model)
         for batch in table:
-            texts = [processor.decode(x or []) for x in batch.column("ids").to_pylist()]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            yield batch.append_column("text", pa.array(_decoded(batch.column("ids"), model), pa.string()))
     return encoded.mapInArrow(run, encoded.withColumn("text", F.lit("")).schema)
 
 
 def code_pieces(docs: DataFrame, model: str) -> DataFrame:
-    """As `encode_pieces`, with `text_crc32`: the checksum of the text that the ids decode to."""
-    return decode_pieces(encode_pieces(docs, model), model).select("doc_id", "n_tokens", "ids", F.crc32("text").alias("text_crc32"))
+    """As `encode_pieces`, with `text_crc32`: the checksum of the text that the ids decode to.
+
+    Both directions run in one Python step, so the ids cross to Spark once."""
+    def run(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches(table, "text"):
+            n, ids = _encoded(batch, model)
+            sums = [zlib.crc32(x.encode()) for x in _decoded(ids, model)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), n, ids, pa.array(sums, pa.int64())],
+                                             ["doc_id", "n_tokens", "ids", "text_crc32"])
+    return _keyed(docs).mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, text_crc32 long")
 
 
 def piece_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Token ids in binary shards, with a minimal perfect hash index from document to place.
 
 A shard is two files.  `.ids` holds the raw ids of its documents in ascending order of id, as
-little-endian unsigned 32-bit integers.  `.index` holds, for a key's slot in the hash, a
+little-endian unsigned integers: of 16 bits if the vocabulary fits, else of 32.  `.index` holds, for a key's slot in the hash, a
 fingerprint of the key and the place and length of its document: one lookup and one read give
 any document's ids.  Files get names of their own for every attempt; only those in the returned
 manifest count, so lost or repeated tasks leave no trace in the result.
@@ -15,6 +15,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,8 +83,9 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
 
 
-def _index(doc_ids: np.ndarray, length: np.ndarray) -> bytes:
-    """Index of a shard whose documents have these ids and lengths, in file order."""
+def _index(doc_ids: np.ndarray, length: np.ndarray, width: int) -> bytes:
+    """Index of a shard whose documents have these ids and lengths, in file order; `width` is the
+    number of bytes per id."""
     start = np.cumsum(length) - length
     keys, first, repeats = np.unique(doc_ids, return_index=True, return_counts=True)
     keys = keys.view(np.uint64)
@@ -95,7 +97,7 @@ def _index(doc_ids: np.ndarray, length: np.ndarray) -> bytes:
         placed[name] = np.empty_like(values)
         placed[name][slot] = values
     out = io.BytesIO()
-    np.savez(out, doc_ids=doc_ids, lengths=length, sizes=np.array([len(x) for x in perfect.levels]),
+    np.savez(out, width=np.array(width), doc_ids=doc_ids, lengths=length, sizes=np.array([len(x) for x in perfect.levels]),
              bits=np.packbits(np.concatenate(perfect.levels or [np.zeros(0, bool)])), **placed)
     return out.getvalue()
 
@@ -121,36 +123,69 @@ class Shard:
         start[known], length[known] = self.index["start"][slot[known]], self.index["length"][slot[known]]
         return start, length
 
-    def ids(self, start: int, length: int) -> np.ndarray:
-        with self.store.open_input_file(f"{self.path}.ids") as file:
-            file.seek(4 * int(start))
-            return np.frombuffer(file.read(4 * int(length)), "<u4")
+    def open(self) -> pa.NativeFile:
+        """The file of ids, for `ids`."""
+        return self.store.open_input_file(f"{self.path}.ids")
+
+    def ids(self, file: pa.NativeFile, start: int, length: int) -> np.ndarray:
+        width = int(self.index["width"])
+        file.seek(width * int(start))
+        return np.frombuffer(file.read(width * int(length)), f"<u{width}").astype("<u4")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: printable Latin-1 characters
+    stand for themselves, the others are numbered from U+0100."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [x for x in range(256) if x not in own]
+    return {x: chr(x) for x in own} | {x: chr(256 + i) for i, x in enumerate(others)}
+
+
+#: A word after at most one space, in Latin letters: the tokenizer's pattern keeps it whole.
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def segment_encoder(model: Tokenizer) -> SegmentEncoder:
-    """The ids of a byte-level tokenizer, by segment."""
+    """The ids of a byte-level tokenizer, by segment.
+
+    Plain words go straight to its merges, which takes a third of the time of a text."""
     added = [x.content for x in model.get_added_tokens_decoder().values()]
-    return SegmentEncoder(lambda x: [e.ids for e in model.encode_batch_fast(x, add_special_tokens=False)],
-                          cuts_around(added, byte_level_cuts))
+    merges, letters = model.model, _byte_letters()
+
+    def encode(segments: list[str]) -> list[list[int]]:
+        plain = [bool(_PLAIN_WORD.fullmatch(x)) and x not in added for x in segments]
+        rest = iter(model.encode_batch_fast([x for x, p in zip(segments, plain) if not p], add_special_tokens=False))
+        return [[t.id for t in merges.tokenize(x.encode().decode("latin-1").translate(letters))] if p else next(rest).ids
+                for x, p in zip(segments, plain)]
+    return SegmentEncoder(encode, cuts_around(added, byte_level_cuts))
+
+
+@lru_cache(maxsize=1)
+def _loaded(path: str) -> tuple[SegmentEncoder, int]:
+    """The encoder of a tokenizer file and the bytes that one of its ids takes; one process keeps
+    them, and the segments known, for later tasks."""
+    model = Tokenizer.from_file(path)
+    largest = max(model.get_vocab(with_added_tokens=True).values(), default=0)
+    return segment_encoder(model), 2 if largest < 1 << 16 else 4
 
 
 def _write(folder: str, tokenizer: str):
     def run(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = segment_encoder(Tokenizer.from_file(tokenizer))
+        encoder, width = _loaded(tokenizer)
         store, base = _open(folder)
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
         store.create_dir(base, recursive=True)
         doc_ids, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         with store.open_output_stream(f"{base}/{name}.ids") as file:
-            for batch in batches(table, "text", 4 << 20):
+            for batch in batches(table, "text"):
                 ids, first = encoder(batch.column("text"))
-                file.write(np.insert(ids, first[1:], END_ID).astype("<u4").tobytes())
+                file.write(np.insert(ids, first[1:], END_ID).astype(f"<u{width}").tobytes())
                 doc_ids.append(batch.column("doc_id").to_numpy())
                 lengths.append(np.diff(first) + 1)
         doc_ids, lengths = np.concatenate(doc_ids), np.concatenate(lengths)
         with store.open_output_stream(f"{base}/{name}.index") as file:
-            file.write(_index(doc_ids, lengths))
+            file.write(_index(doc_ids, lengths, width))
         yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "name": [name],
                                           "documents": [len(doc_ids)], "ids": [int(lengths.sum())]})
     return run
@@ -176,11 +211,8 @@ def _read(folder: str):
                 # Rows that repeat a document's id follow its first one.
                 start = np.where(np.diff(doc_ids, prepend=doc_ids[0] - 1) != 0, start, np.cumsum(lengths) - lengths)
                 length = np.where(np.diff(doc_ids, prepend=doc_ids[0] - 1) != 0, length, lengths)
-                with shard.store.open_input_file(f"{shard.path}.ids") as file:
-                    sums = []
-                    for at, n in zip(start, length):
-                        file.seek(4 * int(at))
-                        sums.append(zlib.crc32(file.read(4 * int(n))))
+                with shard.open() as file:
+                    sums = [zlib.crc32(shard.ids(file, at, n)) for at, n in zip(start, length)]
                 yield pa.RecordBatch.from_pydict({"doc_id": doc_ids, "start": start + row["start"], "n_tokens": length,
                                                   "ids_crc32": pa.array(sums, pa.int64())})
     return run

@@ -156,7 +156,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     share = [min(1.0, TRAINING_DOCUMENTS / sizes.get((False, k), 1)) for k in (0, 1)]
     counted = ~F.col("calibrates") & (F.col("draw") < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
     texts = docs.select(apart(F.col("doc_id").cast("long")).alias("key"), "text")
-    counts = (texts.join(known.where(counted).select("key", "toxic"), "key").select("text", "toxic")
+    # Both samples have bounded numbers of rows of two numbers: no text moves to meet them.
+    counts = (texts.join(F.broadcast(known.where(counted).select("key", "toxic")), "key").select("text", "toxic")
               .mapInArrow(_class_counts, "word long, stem long, ordinary long, toxic long")
               .groupBy("word", "stem").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
     # At most the different words of the labelled sample.
@@ -180,7 +181,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     evidence = F.arrow_udf(ratios, "ratio double, words long")
     held = sum(v for k, v in sizes.items() if k[0])
     sample = known.where(F.col("calibrates") & (F.col("draw") < min(1.0, CALIBRATION_DOCUMENTS / max(1, held))))
-    seen = (texts.join(sample.select("key", "toxic"), "key").select("toxic", evidence("text").alias("e"))
+    seen = (texts.join(F.broadcast(sample.select("key", "toxic")), "key").select("toxic", evidence("text").alias("e"))
             .select("toxic", "e.ratio", "e.words").toPandas())
     weights = [float(w) for w in calibrate(features(seen["ratio"].to_numpy(float), seen["words"].to_numpy(float)),
                                            seen["toxic"].to_numpy(float))]

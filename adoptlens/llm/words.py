@@ -117,7 +117,7 @@ def span_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mix((running[end] - running[start]) * down[start] + (end - start).astype(np.uint64))
 
 
-def batches(table: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def batches(table: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Split record batches so that each holds about `limit` bytes of text, or one longer text."""
     for batch in table:
         if not batch.num_rows:
