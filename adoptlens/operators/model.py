@@ -7,6 +7,8 @@ whole fact is one lazy plan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,17 +78,15 @@ def valid_sales(movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return movements.where(is_valid_sale(rules)).select(*MOVEMENT_COLUMNS).dropDuplicates()
 
 
-def fact_sales(movements: DataFrame, customers: DataFrame,
-               rules: Rules = DEFAULT_RULES, anchor=None) -> DataFrame:
-    """Sales fact: valid sales of known customers within `window_years`
-    calendar years of the latest movement.
+def wall_clock(value: dt.datetime) -> Column:
+    """A zoneless time as a literal, whatever the time zones of Python and of the session."""
+    return F.lit(str(value)).cast("timestamp_ntz")
 
-    Branch and seller come from the invoice.  The customer join is an inner
-    join, the one place where absence drops a row.  `anchor` (see
-    `anchor_value`) fixes the window end as a literal; by default it is a
-    scalar subquery and the plan stays lazy."""
-    anchor = movement_anchor(movements) if anchor is None else \
-        F.lit(anchor).cast("timestamp_ntz")
+
+def window_sales(movements: DataFrame, customers: DataFrame,
+                 rules: Rules = DEFAULT_RULES, anchor=None) -> DataFrame:
+    """The sales fact with the issue time of each row (see `fact_sales`)."""
+    anchor = movement_anchor(movements) if anchor is None else wall_clock(anchor)
     sales = (trailing_window(movements.where(is_valid_sale(rules)), anchor, "issued_at",
                              rules.window_years)
              .select(*MOVEMENT_COLUMNS)
@@ -96,6 +96,7 @@ def fact_sales(movements: DataFrame, customers: DataFrame,
     joined = sales.withColumn("_key", apart("customer_id")).join(keys, "_key", "inner")
     channel = is_channel("layout", rules)
     return joined.select(
+        "issued_at",
         "invoice_no",
         F.to_date("issued_at").alias("issued_on"),
         "customer_id",
@@ -111,6 +112,18 @@ def fact_sales(movements: DataFrame, customers: DataFrame,
     )
 
 
+def fact_sales(movements: DataFrame, customers: DataFrame,
+               rules: Rules = DEFAULT_RULES, anchor=None) -> DataFrame:
+    """Sales fact: valid sales of known customers within `window_years`
+    calendar years of the latest movement.
+
+    Branch and seller come from the invoice.  The customer join is an inner
+    join, the one place where absence drops a row.  `anchor` (see
+    `anchor_value`) fixes the window end as a literal; by default it is a
+    scalar subquery and the plan stays lazy."""
+    return window_sales(movements, customers, rules, anchor).drop("issued_at")
+
+
 def dim_customer(customers: DataFrame, cities: DataFrame, groups: DataFrame,
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every customer with group, city and status labels, blocked ones included.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adoptlens.functions.codes import branch_of_state, is_channel, is_valid_sale, norm_code
 from adoptlens.functions.taxid import expected_check_digits, has_valid_check_digits, mask_tax_id
-from adoptlens.operators.model import MOVEMENT_COLUMNS, distinct_links
+from adoptlens.operators.model import MOVEMENT_COLUMNS, distinct_links, wall_clock
 from adoptlens.rules import DEFAULT_RULES, Rules
 
 
@@ -134,10 +134,15 @@ def calibrate_to_totals(movements: DataFrame, reference_time: dt.datetime,
                        for c in MOVEMENT_COLUMNS])
 
 
-def refresh_stamp(movements: DataFrame, loaded_at: dt.datetime | None) -> DataFrame:
-    """One row: the load time the caller passes and how far the data reaches."""
+def refresh_stamp(movements: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """One row: when the data was loaded and how far it reaches.
+
+    The load time is a wall-clock time in the session's time zone: the one
+    given, else now, read once so that every use of the row agrees."""
+    if loaded_at is None:
+        loaded_at = movements.sparkSession.sql("SELECT localtimestamp()").first()[0]
     return movements.agg(F.max("issued_at").alias("data_through")).select(
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"), "data_through")
+        wall_clock(loaded_at).alias("loaded_at"), "data_through")
 
 
 def csv_text(movements: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adoptlens.operators import model, prep, quality
 from adoptlens.rules import DEFAULT_RULES, Rules
 from adoptlens.session import job_dir
-from adoptlens.sources import store
+from adoptlens.sources import published
 from adoptlens.sources.tables import Tables
 
 MODEL_TABLES = ("dim_customer", "dim_seller", "dim_branch", "bridge_customer_branch",
@@ -94,7 +94,7 @@ def reactivation_list(spark: SparkSession, folder: str, rules: Rules = DEFAULT_R
 
 
 def refresh_stamp(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Load time passed by the caller and the latest movement time."""
+    """Load time (the given one, else now) and the latest movement time."""
     return prep.refresh_stamp(Tables(spark, folder).movements, loaded_at)
 
 
@@ -121,46 +121,30 @@ def model_tables(spark: SparkSession, folder: str | Tables,
     }
 
 
-def register_views(tables: dict[str, DataFrame]) -> None:
-    """Publish each table for SQL users under its name, replacing older
-    definitions."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-
-
 def build_star_schema(spark: SparkSession, folder: str | Tables, target: str | None = None,
                       loaded_at: dt.datetime | None = None,
                       rules: Rules = DEFAULT_RULES, anchor=None) -> DataFrame:
     """Refresh the star schema from the raw tables and publish it.
 
-    Each table is written as a new complete version under `target` (default:
-    the shared folder), then published as a temporary view of that name,
-    replacing older definitions.  The calendar is built from the written fact,
-    so the fact is computed once.  Returns the row count of each table."""
-    target = target or job_dir(spark, "star_schema")
+    The tables are written under `target` (default: the shared folder) and published together:
+    readers and the views named after the tables switch from one complete model to the next.
+    The calendar is built from the written fact, so the fact is computed once.  Returns the row
+    count of each table."""
     t = folder if isinstance(folder, Tables) else Tables(spark, folder)
     tables = model_tables(spark, t, rules, anchor=anchor)
+    run = published.Run(spark, target or job_dir(spark, "star_schema"))
+    first = {n: tables[n] for n in MODEL_TABLES if n != "dim_calendar"}
+    fact = run.write({**first, "refresh_stamp": prep.refresh_stamp(t.movements, loaded_at)})["fact_sales"]
+    run.write({"dim_calendar": model.dim_calendar(fact, rules)})
+    run.publish()
+    return table_counts({n: run.written[n] for n in MODEL_TABLES})
+
 
-    def write(name: str, df: DataFrame) -> DataFrame:
-        return spark.read.parquet(store.write_version(df, f"{target}/{name}"))
-
-    # The six tables that do not depend on each other are written as
-    # concurrent Spark jobs, so small dimensions run beside the fact instead
-    # of leaving executors idle; the calendar then reads the written fact.
-    independent = [n for n in MODEL_TABLES if n != "dim_calendar"]
-    with ThreadPoolExecutor(max_workers=len(independent)) as pool:
-        futures = {n: pool.submit(write, n, tables[n]) for n in independent}
-        written: dict[str, DataFrame] = {n: f.result() for n, f in futures.items()}
-    written["dim_calendar"] = write("dim_calendar", model.dim_calendar(written["fact_sales"], rules))
-    stamp = prep.refresh_stamp(t.movements, loaded_at)
-    stamp = spark.read.parquet(store.write_version(stamp, f"{target}/refresh_stamp"))
-    register_views({**written, "refresh_stamp": stamp})
-    counts = [written[n].agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(n).alias("table_name"), "rows") for n in MODEL_TABLES]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Number of rows of each table."""
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+              for n, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 @dataclass(frozen=True)
@@ -183,7 +167,6 @@ class StarSchema:
 
 
 def load_star_schema(spark: SparkSession, target: str | None = None) -> StarSchema:
-    """The newest complete version of each model table under `target`."""
-    target = target or job_dir(spark, "star_schema")
-    tables = {n: store.read_current(spark, f"{target}/{n}") for n in MODEL_TABLES + ("refresh_stamp",)}
-    return StarSchema(**tables)
+    """The newest published model under `target`."""
+    return StarSchema(**published.read_set(spark, MODEL_TABLES + ("refresh_stamp",),
+                                           target or job_dir(spark, "star_schema")))

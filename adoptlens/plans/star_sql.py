@@ -57,8 +57,6 @@ JOIN dim_customer dc ON dc.customer_id = ps.customer_id
 LEFT JOIN links l ON l.customer_id = ps.customer_id AND l.branch_id = lp.any_last_branch_id
 WHERE ps.purchase_status = 'Lapsed'"""
 
-REFRESH_STAMP_SQL = "SELECT CAST(NULL AS TIMESTAMP) AS loaded_at, max(issued_at) AS data_through FROM movements"
-
 BUILD_STAR_SCHEMA_SQL = with_(FACT_SALES, DIM_CUSTOMER, DIM_SELLER, BRIDGE, LAST_PURCHASE) + f"""
 SELECT 'dim_customer' AS table_name, count(*) AS rows FROM dim_customer
 UNION ALL SELECT 'dim_seller', count(*) FROM dim_seller

@@ -24,9 +24,14 @@ def filesystem(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def new_run() -> str:
+    """Identifier of a new run or version; they sort in creation order."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def new_version(target: str) -> str:
-    """Folder for a new version; ids sort in creation order."""
-    return f"{target.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    """Folder for a new version."""
+    return f"{target.rstrip('/')}/{VERSION_PREFIX}{new_run()}"
 
 
 def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:

@@ -59,7 +59,6 @@ CASES = [
     (star.last_purchase, star_sql.LAST_PURCHASE_SQL),
     (star.dim_branch, star_sql.DIM_BRANCH_SQL),
     (star.dim_calendar, star_sql.DIM_CALENDAR_SQL),
-    (star.refresh_stamp, star_sql.REFRESH_STAMP_SQL),
     (star.customers_by_branch, star_sql.CUSTOMERS_BY_BRANCH_SQL),
     (revenue.channel_by_period, revenue_sql.CHANNEL_BY_PERIOD_SQL),
     (revenue.period_variation, revenue_sql.PERIOD_VARIATION_SQL),
