@@ -193,6 +193,11 @@ def region_mismatches(opps: DataFrame) -> DataFrame:
 
 def unmatched_platform_users(staged: DataFrame, customers: DataFrame) -> DataFrame:
     """Platform rows whose tax ID matches no customer, with the reason."""
+    return unmatched_with_city(staged, customers).drop("platform_city")
+
+
+def unmatched_with_city(staged: DataFrame, customers: DataFrame) -> DataFrame:
+    """As `unmatched_platform_users`, with the city as the platform has it."""
     ids = customers.select("tax_id").where(F.col("tax_id").isNotNull()).distinct()
     unmatched = staged.join(ids, "tax_id", "left_anti")
     t = F.col("tax_id")
@@ -201,7 +206,7 @@ def unmatched_platform_users(staged: DataFrame, customers: DataFrame) -> DataFra
               .when(F.coalesce(expected_check_digits(t) != F.substring(t, 13, 2), F.lit(True)),
                     F.lit("bad check digits"))
               .otherwise(F.lit("not in ERP")))
-    return unmatched.select("raw_tax_id", "tax_id", "platform_name", "platform_state",
+    return unmatched.select("raw_tax_id", "tax_id", "platform_name", "platform_city", "platform_state",
                             "source_file", reason.alias("reason"))
 
 
@@ -214,9 +219,11 @@ def plan_order() -> list[Column]:
 
 
 def action_plan(opps: DataFrame, sellers: DataFrame, supervisors: DataFrame,
-                rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The work list: every user with state, action, priority and owner,
-    sorted by `plan_order`."""
+                rules: Rules = DEFAULT_RULES, where: Column | None = None) -> DataFrame:
+    """The work list: every user (or those of the opportunities that meet
+    `where`) with state, action, priority and owner, sorted by `plan_order`."""
+    if where is not None:
+        opps = opps.where(where)
     names = sellers.select("seller_id", "seller_name").dropDuplicates(["seller_id"])
     sups = supervisors.select("supervisor_id", "supervisor_name").dropDuplicates(["supervisor_id"])
     df = master_lookup(master_lookup(opps, names, "seller_id"), sups, "supervisor_id")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adoptlens.operators import funnel, model
+from adoptlens.functions.codes import is_valid_sale
+from adoptlens.functions.money import total
+from adoptlens.operators import funnel, history, matching, model, scorecard
 from adoptlens.rules import DEFAULT_RULES, Rules
 from adoptlens.session import job_dir, shared_dir
 from adoptlens.sources import store
@@ -124,7 +126,6 @@ def slice_facts(spark: SparkSession, folder: str, branch_id: int = 1,
     opps = opportunities_of(t, rules)
     branches = model.dim_branch(spark, t.seller_links, t.movements, rules)
     f, o = funnel.slice_facts(fact, opps, branches, "branch_id", F.col("branch_id") == branch_id)
-    from adoptlens.functions.money import total
     sales = f.agg(F.count(F.lit(1)).alias("invoices"), total("amount").alias("revenue"))
     users = o.agg(F.count(F.lit(1)).alias("platform_users"),
                   F.count_if(F.col("funnel_state") != rules.state_buying).alias("open_opportunities"))
@@ -138,3 +139,28 @@ def integration_backlog_by_supervisor(spark: SparkSession, folder: str,
     return funnel.integration_backlog_by_supervisor(
         opportunities_of(t, rules), model.fact_sales(t.movements, t.customers, rules),
         t.supervisors, rules)
+
+
+def executive_scorecard(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Headline measures for every selection of branch, supervisor and customer group."""
+    t = Tables(spark, folder)
+    return scorecard.executive_scorecard(
+        model.fact_sales(t.movements, t.customers, rules), opportunities_of(t, rules), t.sellers,
+        model.dim_customer(t.customers, t.cities, t.customer_groups, rules), model.anchor_date(t.movements), rules)
+
+
+def match_users_by_name(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A likely customer, by name and city, for each platform user whose tax ID finds none."""
+    t = Tables(spark, folder)
+    users = funnel.unmatched_with_city(funnel.stage_platform_users(t.platform_users, rules), t.customers)
+    found = matching.match_by_name(users.withColumn("place", matching.place_of("platform_state", "platform_city")),
+                                   matching.placed_customers(t.customers, t.cities))
+    return found.select("raw_tax_id", "tax_id", "platform_name", "platform_city", "platform_state", "source_file",
+                        "reason", "customer_id", "score", "tied_customers")
+
+
+def adoption_history(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Platform users per funnel state at every month's end."""
+    t = Tables(spark, folder)
+    return history.adoption_history(funnel.stage_platform_users(t.platform_users, rules), t.customers,
+                                    t.movements.where(is_valid_sale(rules)), rules)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the platform adoption reports."""
 
-from adoptlens.plans.sql_common import (PLATFORM_MODEL, STAGED_PLATFORM, pct, with_)
+from adoptlens.plans.sql_common import (CHANNEL, PERIOD, PLATFORM_MODEL, STAGED_PLATFORM, VALID, pct, with_)
 
 _OPP = with_(PLATFORM_MODEL)
 
@@ -133,3 +133,89 @@ r AS (SELECT p.supervisor_id, CAST(coalesce(sum(rev.r), 0) AS DECIMAL(38,2)) AS
 SELECT u.supervisor_id, s.supervisor_name, u.users, u.customers, r.backlog_revenue
 FROM u LEFT JOIN r ON r.supervisor_id IS NOT DISTINCT FROM u.supervisor_id
 LEFT JOIN supervisors s ON s.supervisor_id = u.supervisor_id"""
+
+
+def _words(text: str) -> str:
+    return (f"regexp_extract_all(regexp_replace(translate(upper({text}), 'ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ', 'AAAAAEEEEIIIIOOOOOUUUUC'), "
+            "'[\u0300-\u036F]', '', 'g'), '[A-Z0-9]+')")
+
+
+def _alike(a: str, b: str) -> str:
+    both = f"len(list_intersect(list_distinct({a}), list_distinct({b})))"
+    return f"coalesce({both} / (len(list_distinct({a})) + len(list_distinct({b})) - {both}), 0)"
+
+
+# Every user without a customer against every customer of the same city.
+MATCH_USERS_BY_NAME_SQL = f"""
+WITH users AS (
+  SELECT row_number() OVER () AS row, u.*, c.platform_city
+  FROM ({UNMATCHED_PLATFORM_USERS_SQL}) u
+  JOIN (SELECT DISTINCT raw_tax_id, platform_name, platform_city, upper(trim(platform_state)) AS state, source_file
+        FROM platform_users) c
+    ON c.raw_tax_id IS NOT DISTINCT FROM u.raw_tax_id AND c.platform_name IS NOT DISTINCT FROM u.platform_name
+   AND nullif(c.state, '') IS NOT DISTINCT FROM u.platform_state AND c.source_file = u.source_file),
+located AS (
+  SELECT c.customer_id, c.state, {_words("ci.city")} AS city, {_words("c.legal_name")} AS legal, {_words("c.trade_name")} AS trade
+  FROM customers c JOIN (SELECT DISTINCT * FROM cities) ci ON ci.city_code = c.city_code AND ci.state = c.state),
+pairs AS (
+  SELECT u.row, l.customer_id,
+         greatest({_alike(_words("u.platform_name"), "l.legal")}, {_alike(_words("u.platform_name"), "l.trade")}) AS score
+  FROM users u JOIN located l ON l.state = u.platform_state AND l.city = {_words("u.platform_city")} AND len(l.city) > 0),
+best AS (SELECT row, max(score) AS score FROM pairs WHERE score > 0 GROUP BY row),
+found AS (SELECT row, min(customer_id) AS customer_id, any_value(b.score) AS score, count(*) AS tied
+          FROM pairs p JOIN best b USING (row) WHERE p.score = b.score GROUP BY row)
+SELECT raw_tax_id, tax_id, platform_name, platform_city, platform_state, source_file, reason,
+       customer_id, score, coalesce(tied, 0) AS tied_customers
+FROM users LEFT JOIN found USING (row)"""
+
+# The funnel is worked out anew for each month, from what was known by then.
+ADOPTION_HISTORY_SQL = with_(STAGED_PLATFORM) + f""",
+sales AS (SELECT * FROM movements WHERE {VALID}),
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(issued_at)), date_trunc('month', max(issued_at)), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM sales),
+matched AS (
+  SELECT m.month, c.tax_id, min(c.customer_id) AS customer_id
+  FROM months m JOIN customers c ON CAST(c.registered_at AS DATE) <= last_day(m.month) GROUP BY ALL),
+bought AS (SELECT customer_id, CAST(min(issued_at) AS DATE) AS bought_on FROM sales WHERE {CHANNEL} GROUP BY customer_id),
+states AS (
+  SELECT m.month, CASE WHEN c.customer_id IS NULL THEN 1 WHEN s.integrated = 0 THEN 2
+                       WHEN b.bought_on <= last_day(m.month) THEN 4 ELSE 3 END AS state
+  FROM months m CROSS JOIN staged s
+  LEFT JOIN matched c ON c.month = m.month AND c.tax_id = s.tax_id
+  LEFT JOIN bought b ON b.customer_id = c.customer_id)
+SELECT m.month, count(*) FILTER (state = 1) AS not_registered, count(*) FILTER (state = 2) AS not_integrated,
+       count(*) FILTER (state = 3) AS integrated_no_purchase, count(*) FILTER (state = 4) AS integrated_buying,
+       count(*) FILTER (state < 4) AS open_opportunities
+FROM months m LEFT JOIN states s ON s.month = m.month GROUP BY m.month"""
+
+
+def _selection(used: tuple[str, ...]) -> str:
+    """One subset of the slicers: both tables are grouped by its columns and joined on them."""
+    keys = ", ".join(["1 AS one", *used])
+    same = " AND ".join(["f.one = o.one", *(f"f.{k} IS NOT DISTINCT FROM o.{k}" for k in used)])
+    shown = ", ".join(f"CASE WHEN f.one = 1 THEN f.{k} ELSE o.{k} END AS {k}" if k in used else f"NULL AS {k}"
+                      for k in ("branch_id", "supervisor_id", "group_name"))
+    known = "WHERE customer_id IS NOT NULL" if "group_name" in used else ""
+    return f"""
+SELECT '{",".join(used)}' AS sliced_by, {shown}, coalesce(revenue, 0) AS revenue, coalesce(channel_revenue, 0) AS channel_revenue,
+       {pct("coalesce(channel_revenue, 0)", "coalesce(revenue, 0)", out="DECIMAL(38,2)")} AS channel_share_pct,
+       coalesce(channel_buyers, 0) AS channel_buyers, coalesce(prior_channel_revenue, 0) AS prior_channel_revenue,
+       coalesce(users, 0) AS users, {pct("coalesce(with_integration, 0)", "coalesce(users, 0)", scale=0)} AS integrated_pct,
+       coalesce(open_opportunities, 0) AS open_opportunities
+FROM (SELECT {keys}, sum(amount) FILTER (period = 'Current') AS revenue,
+             sum(amount) FILTER (period = 'Current' AND is_channel = 1) AS channel_revenue,
+             count(DISTINCT customer_id) FILTER (period = 'Current' AND is_channel = 1) AS channel_buyers,
+             sum(amount) FILTER (period = 'Prior' AND is_channel = 1) AS prior_channel_revenue
+      FROM sliced_sales GROUP BY ALL) f
+FULL JOIN (SELECT {keys}, count(*) AS users, count(*) FILTER (customer_id IS NOT NULL AND integrated = 1) AS with_integration,
+                  count(*) FILTER (funnel_state <> 'Integrated, buying') AS open_opportunities
+           FROM opportunities {known} GROUP BY ALL) o ON {same}"""
+
+
+EXECUTIVE_SCORECARD_SQL = _OPP + f""",
+sliced_sales AS (
+  SELECT f.*, se.supervisor_id, dc.group_name, {PERIOD} AS period
+  FROM fact_sales f LEFT JOIN sellers se ON se.seller_id = f.seller_id
+  JOIN dim_customer dc ON dc.customer_id = f.customer_id)
+""" + "\nUNION ALL".join(_selection(tuple(k for i, k in enumerate(("branch_id", "supervisor_id", "group_name")) if n >> i & 1)) for n in range(8))

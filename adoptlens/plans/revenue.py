@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adoptlens.operators import measures, model, periods
+from adoptlens.functions.codes import is_valid_sale
+from adoptlens.operators import history, measures, model, periods
 from adoptlens.rules import DEFAULT_RULES, Rules
 from adoptlens.sources.tables import Tables
 
@@ -140,7 +141,7 @@ def first_channel_purchase_cohorts(spark: SparkSession, folder: str,
                                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Channel buyers by month of first channel purchase, month by month."""
     t = Tables(spark, folder)
-    return periods.first_channel_purchase_cohorts(_fact(t, rules), model.valid_sales(t.movements, rules), rules)
+    return periods.first_channel_purchase_cohorts(_fact(t, rules), t.movements.where(is_valid_sale(rules)), rules)
 
 
 def seller_portfolio_concentration(spark: SparkSession, folder: str,
@@ -149,3 +150,9 @@ def seller_portfolio_concentration(spark: SparkSession, folder: str,
     t = Tables(spark, folder)
     sellers = model.dim_seller(t.sellers, t.supervisors, rules)
     return measures.seller_portfolio_concentration(_fact(t, rules), sellers, rules)
+
+
+def channel_uplift(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Channel buyers' sales before and after their first channel purchase, against other customers'."""
+    t = Tables(spark, folder)
+    return history.channel_uplift(model.valid_sales(t.movements, rules), t.customers, rules)

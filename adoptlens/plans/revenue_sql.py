@@ -211,3 +211,27 @@ SELECT ps.seller_id, s.seller_name, ps.customers, ps.revenue,
        CAST(round(10000 * ps.sq / nullif(CAST(ps.revenue AS DOUBLE) ** 2, 0), 2) AS DECIMAL(38,2))
          AS concentration_index
 FROM ps LEFT JOIN sellers s ON s.seller_id = ps.seller_id"""
+
+
+# Each buyer's spans, and the same spans of all customers without a channel sale, summed directly.
+CHANNEL_UPLIFT_SQL = f"""
+WITH sales AS (
+  SELECT DISTINCT m.*, CAST(issued_at AS DATE) AS day, {CHANNEL} AS through, CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS cents
+  FROM movements m WHERE {VALID} AND customer_id IN (SELECT customer_id FROM customers)),
+first AS (
+  SELECT customer_id, min(day) AS f, CAST(min(day) - INTERVAL 12 MONTH AS DATE) AS lo, CAST(min(day) + INTERVAL 12 MONTH AS DATE) AS hi
+  FROM sales WHERE through GROUP BY customer_id),
+own AS (
+  SELECT f.customer_id, coalesce(sum(cents) FILTER (day >= lo AND day < f), 0) AS b, coalesce(sum(cents) FILTER (day >= f AND day < hi), 0) AS a,
+         coalesce(sum(cents) FILTER (day >= f AND day < hi AND through), 0) AS ca
+  FROM first f JOIN sales s USING (customer_id) GROUP BY f.customer_id),
+others AS (SELECT day, sum(cents) AS cents FROM sales WHERE customer_id NOT IN (SELECT customer_id FROM first) GROUP BY day),
+others_at AS (
+  SELECT f, coalesce(sum(cents) FILTER (day >= lo AND day < f), 0) AS b, coalesce(sum(cents) FILTER (day >= f AND day < hi), 0) AS a
+  FROM (SELECT DISTINCT f, lo, hi FROM first) LEFT JOIN others ON day >= lo AND day < hi GROUP BY f),
+changes AS (
+  SELECT f.customer_id, f.f, o.b, o.a, o.ca, {pct("o.a - o.b", "o.b", out="DECIMAL(38,2)", zero=False)} AS change_pct,
+         {pct("t.a - t.b", "t.b", out="DECIMAL(38,2)", zero=False)} AS others_change_pct,
+         CAST(f.lo >= (SELECT min(day) FROM sales) AND f.hi - 1 <= (SELECT max(day) FROM sales) AS INTEGER) AS is_complete
+  FROM first f JOIN own o USING (customer_id) JOIN others_at t ON t.f = f.f)
+SELECT customer_id, f, b, a, ca, change_pct, others_change_pct, change_pct - others_change_pct, is_complete FROM changes"""
