@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptlens.functions.calendar import (cycle_label_of_year, cycle_month_no,
                                           cycle_start_year, month_name)
 from adoptlens.functions.codes import (branch_label, decode, is_channel, is_valid_sale,
                                        status_label)
-from adoptlens.functions.money import to_cents
+from adoptlens.functions.money import to_cents, total_where
 from adoptlens.operators.joins import apart, master_lookup
 from adoptlens.rules import DEFAULT_RULES, Rules
 
@@ -300,3 +300,24 @@ def reactivation_list(status: DataFrame, last: DataFrame, dim_cust: DataFrame,
                      "any_last_invoice", "any_last_branch_id", "channel_bought",
                      F.datediff(anchor_day, F.col("any_last_date")).alias("days_since"),
                      "seller_id")
+
+
+def overdue_customers(sales: DataFrame, fact: DataFrame, last: DataFrame, links: DataFrame, anchor_day: Column,
+                      times: float = 3.0, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Active customers silent for more than `times` their usual gap between purchase days.
+
+    `sales` are valid sales of all history, first reduced to one row per customer and day: so the
+    largest customer has no more rows than the calendar, and repeated invoices don't change the
+    rhythm.  A single purchase day makes none.  The seller is that of the branch last bought from."""
+    days = sales.select("customer_id", F.to_date("issued_at").alias("day")).distinct()
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day")))
+    rhythm = days.withColumn("gap", gap).groupBy("customer_id").agg(
+        F.max("day").alias("last_bought_on"), F.median("gap").cast("double").alias("usual_gap_days"))
+    current = F.col("issued_on") > F.add_months(anchor_day, -12)
+    active = fact.groupBy("customer_id").agg(total_where(current).alias("current_revenue"))
+    late = (rhythm.withColumn("days_since", F.datediff(anchor_day, F.col("last_bought_on")))
+            .where(F.col("days_since") > times * F.col("usual_gap_days")).join(active, "customer_id"))
+    owner = distinct_links(links).withColumnRenamed("branch_id", "any_last_branch_id")
+    return (late.join(last.select("customer_id", "any_last_branch_id"), "customer_id")
+            .join(owner, ["customer_id", "any_last_branch_id"], "left")
+            .select("customer_id", "last_bought_on", "days_since", "usual_gap_days", "current_revenue", "seller_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adoptlens.functions.codes import is_valid_sale
 from adoptlens.functions.money import total
-from adoptlens.operators import funnel, history, matching, model, scorecard
+from adoptlens.operators import funnel, history, matching, model, ownership, scorecard
 from adoptlens.rules import DEFAULT_RULES, Rules
 from adoptlens.session import job_dir, shared_dir
 from adoptlens.sources import store
@@ -164,3 +164,12 @@ def adoption_history(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RU
     t = Tables(spark, folder)
     return history.adoption_history(funnel.stage_platform_users(t.platform_users, rules), t.customers,
                                     t.movements.where(is_valid_sale(rules)), rules)
+
+
+def assign_unowned_users(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A nearby seller for every platform user without an owner, with even workloads."""
+    t = Tables(spark, folder)
+    shared_dir(spark)  # the checkpoint below is written under the shared folder
+    # Counted, ranked and joined from the same rows.
+    opps = opportunities_of(t, rules).where("seller_id is null").checkpoint()
+    return ownership.assign_unowned_users(opps, t.seller_links, matching.placed_customers(t.customers, t.cities), t.sellers, rules)

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adoptlens.functions.codes import is_valid_sale
-from adoptlens.operators import history, measures, model, periods
+from adoptlens.operators import history, measures, model, periods, sketches
 from adoptlens.rules import DEFAULT_RULES, Rules
+from adoptlens.session import job_dir
+from adoptlens.sources import store
 from adoptlens.sources.tables import Tables
 
 
@@ -156,3 +158,13 @@ def channel_uplift(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULE
     """Channel buyers' sales before and after their first channel purchase, against other customers'."""
     t = Tables(spark, folder)
     return history.channel_uplift(model.valid_sales(t.movements, rules), t.customers, rules)
+
+
+def channel_buyer_sketches(spark: SparkSession, folder: str, target: str | None = None,
+                           rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Store one summary of channel buyers per month and branch, and answer from them how many
+    bought within a year and how many of these came back."""
+    t = Tables(spark, folder)
+    path = store.write_version(sketches.buyer_sketches(t.movements.where(is_valid_sale(rules)), t.customers, rules),
+                               target or job_dir(spark, "buyer_sketches"))
+    return sketches.yearly_buyers(spark.read.parquet(path))

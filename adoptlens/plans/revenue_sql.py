@@ -235,3 +235,19 @@ changes AS (
          CAST(f.lo >= (SELECT min(day) FROM sales) AND f.hi - 1 <= (SELECT max(day) FROM sales) AS INTEGER) AS is_complete
   FROM first f JOIN own o USING (customer_id) JOIN others_at t ON t.f = f.f)
 SELECT customer_id, f, b, a, ca, change_pct, others_change_pct, change_pct - others_change_pct, is_complete FROM changes"""
+
+
+# Exact counts, which the estimates must meet.
+CHANNEL_BUYERS_12_MONTHS_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT {month_of("issued_at")} AS month, branch_id, customer_id FROM movements
+  WHERE {VALID} AND {CHANNEL} AND customer_id IN (SELECT customer_id FROM customers)),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM rows),
+asked AS (SELECT month, branch_id, false AS whole FROM months, (SELECT DISTINCT branch_id FROM rows) UNION ALL SELECT month, NULL, true FROM months),
+seen AS (
+  SELECT a.month, a.branch_id, a.whole, r.customer_id, bool_or(r.month > a.month - INTERVAL 12 MONTH) AS now,
+         bool_or(r.month <= a.month - INTERVAL 12 MONTH) AS earlier
+  FROM asked a LEFT JOIN rows r ON (a.whole OR r.branch_id = a.branch_id) AND r.month <= a.month AND r.month > a.month - INTERVAL 24 MONTH
+  GROUP BY ALL)
+SELECT month, branch_id, CAST(count(customer_id) FILTER (now) AS DOUBLE), CAST(count(customer_id) FILTER (now AND earlier) AS DOUBLE)
+FROM seen GROUP BY month, branch_id, whole"""

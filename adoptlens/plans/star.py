@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adoptlens.functions.codes import is_valid_sale
 from adoptlens.operators import model, prep, quality
 from adoptlens.rules import DEFAULT_RULES, Rules
 from adoptlens.session import job_dir
@@ -93,6 +94,15 @@ def reactivation_list(spark: SparkSession, folder: str, rules: Rules = DEFAULT_R
                                    model.anchor_date(t.movements), rules)
 
 
+def overdue_customers(spark: SparkSession, folder: str, times: float = 3.0,
+                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Active customers silent for much longer than their own buying rhythm, with their seller."""
+    t = Tables(spark, folder)
+    return model.overdue_customers(t.movements.where(is_valid_sale(rules)), model.fact_sales(t.movements, t.customers, rules),
+                                   model.last_purchase(t.customers, t.movements, rules), t.seller_links,
+                                   model.anchor_date(t.movements), times, rules)
+
+
 def refresh_stamp(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load time (the given one, else now) and the latest movement time."""
     return prep.refresh_stamp(Tables(spark, folder).movements, loaded_at)

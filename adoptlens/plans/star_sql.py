@@ -71,3 +71,16 @@ UNION ALL SELECT 'dim_calendar',
 CUSTOMERS_BY_BRANCH_SQL = with_(BRIDGE) + """
 SELECT branch, 0 AS is_total, count(DISTINCT customer_id) AS customers FROM bridge GROUP BY branch
 UNION ALL SELECT NULL, 1, count(DISTINCT customer_id) FROM bridge"""
+
+
+OVERDUE_CUSTOMERS_SQL = with_(FACT_SALES, LAST_PURCHASE, BRIDGE) + f""",
+days AS (SELECT DISTINCT customer_id, CAST(issued_at AS DATE) AS day FROM movements WHERE {VALID}),
+gaps AS (SELECT customer_id, day, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM days),
+rhythm AS (SELECT customer_id, max(day) AS last_on, CAST({ANCHOR_DAY} - max(day) AS INTEGER) AS since, median(gap) AS usual
+           FROM gaps GROUP BY customer_id),
+active AS (SELECT customer_id, coalesce(sum(amount) FILTER (issued_on > {YEAR_BEFORE_ANCHOR}), 0) AS revenue
+           FROM fact_sales GROUP BY customer_id)
+SELECT r.customer_id, last_on, since, usual, revenue, l.seller_id
+FROM rhythm r JOIN active USING (customer_id) JOIN last_purchase p USING (customer_id)
+LEFT JOIN links l ON l.customer_id = r.customer_id AND l.branch_id = p.any_last_branch_id
+WHERE since > 3 * usual"""
