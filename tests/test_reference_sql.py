@@ -81,6 +81,12 @@ CASES = [
     (revenue.first_channel_purchase_cohorts, revenue_sql.FIRST_CHANNEL_PURCHASE_COHORTS_SQL),
     (adoption.integration_backlog_by_supervisor, adoption_sql.INTEGRATION_BACKLOG_BY_SUPERVISOR_SQL),
     (revenue.seller_portfolio_concentration, revenue_sql.SELLER_PORTFOLIO_CONCENTRATION_SQL),
+    (revenue.channel_uplift, revenue_sql.CHANNEL_UPLIFT_SQL),
+    (revenue.channel_buyer_sketches, revenue_sql.CHANNEL_BUYERS_12_MONTHS_SQL),
+    (adoption.executive_scorecard, adoption_sql.EXECUTIVE_SCORECARD_SQL),
+    (adoption.match_users_by_name, adoption_sql.MATCH_USERS_BY_NAME_SQL),
+    (adoption.adoption_history, adoption_sql.ADOPTION_HISTORY_SQL),
+    (star.overdue_customers, star_sql.OVERDUE_CUSTOMERS_SQL),
 ]
 
 
