@@ -5,7 +5,8 @@ comes in parts: text is escaped, and each image, audio clip or document becomes
 its reference and the tokens that will take its place are recorded in order.
 
 Escaping puts a backslash behind every backslash and behind the first character of every
-control string in a text, so no text can open or close a turn, and `unescape` gives it back.
+control string in a text, so no text can open or close a turn, and `unescape` gives it back.  A
+role stands on one line: a line break in it is written as `BREAK`, which escaping never yields.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.column import Column
 START, END = "<|im_start|>", "<|im_end|>\n"
 #: First characters of control strings, those of other common templates included.
 CONTROL = r"\\|<(?=\||/?s>)|\[(?=/?INST\])"
+BREAK = "<\\n"
 PART = "struct<type:string, text:string, ref:string, tokens:int>"
 
 
@@ -48,15 +50,15 @@ def format_chats(messages: DataFrame) -> DataFrame:
     reference, expanded token count and turn of each placeholder, in order.  Rows are ordered by
     turn, then role and content; repeated rows are turns of their own.  Null parts, texts and
     roles count as empty, a part of unknown type as its text, and a null `conv_id` as one
-    conversation.  A role is one line: line breaks in it become spaces."""
-    role = F.translate(F.coalesce("role", F.lit("")), "\n", " ")
+    conversation."""
+    role = F.coalesce("role", F.lit(""))
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
     turns = messages.select(
         "conv_id", "turn", role.alias("role"), F.array_join(F.transform(parts, _shown), "").alias("content"),
         F.transform(F.filter(parts, lambda p: F.lower(p["type"]).isin("image", "audio", "document")),
                     lambda p: F.struct(F.lower(p["type"]).alias("type"), p["ref"].alias("ref"),
                                        F.coalesce(p["tokens"], F.lit(1)).alias("tokens"), F.col("turn"))).alias("attached"))
-    head = F.concat(F.lit(START), escape(F.col("role")), F.lit("\n"))
+    head = F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit(BREAK)), F.lit("\n"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")
     placed = (turns.withColumn("head", head)
               .withColumn("piece", F.concat("head", "content", F.lit(END)))
@@ -77,7 +79,7 @@ def read_turns(formatted: Column) -> Column:
     """Roles and texts of a formatted conversation, as they were before formatting."""
     pieces = F.filter(F.split(formatted, r"<\|im_end\|>\n"), lambda x: x != "")
     return F.transform(pieces, lambda x: F.struct(
-        unescape(F.substring_index(F.substr(x, F.lit(len(START) + 1)), "\n", 1)).alias("role"),
+        unescape(F.replace(F.substring_index(F.substr(x, F.lit(len(START) + 1)), "\n", 1), F.lit(BREAK), F.lit("\n"))).alias("role"),
         unescape(F.substr(x, F.locate("\n", x) + 1)).alias("text")))
 
 

@@ -64,20 +64,26 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], share: float = SHARE)
     return fitted.select(*MARGINS, F.when(F.col("tokens") > 0, F.col("x") / F.col("tokens")).otherwise(0.0).alias("probability"))
 
 
-def mix_sources(docs: DataFrame, share: float = SHARE, power: float = TEMPERATURE, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, share: float = SHARE, power: float = TEMPERATURE, seed: int = 7,
+                targets: dict[str, DataFrame] | None = None, topic: Column | None = None) -> DataFrame:
     """Documents with their sampling decision, for token shares near the targets.
 
+    `targets` has, for any of the margins, a table of its values and their `target` share of
+    tokens; without it, natural shares to the power of `power` are the targets.  `topic` is an
+    expression over the columns of `docs`, by default `topic_of` the text.  `expected_shares`
+    tells how near the targets the sample comes.
+
     Adds the column `mix`: `source`, `lang` and `topic` as counted, `n_tokens` (words),
     `probability` and `kept`.  Null sources and languages count as "unknown".  Documents without
     words are never kept.  Decisions depend only on `seed`, `doc_id` and text, so a rerun and
     repeated rows decide alike."""
     known = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias(c)
     packed = docs.select(
-        F.struct("*").alias("row"), known("source"), known("lang"), topic_of(F.col("text")).alias("topic"),
+        F.struct("*").alias("row"), known("source"), known("lang"), (topic_of(F.col("text")) if topic is None else F.coalesce(topic.cast("string"), F.lit("unknown"))).alias("topic"),
         F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("n_tokens"),
         (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(2.0**53)).alias("draw"))
     cells = cut(packed.groupBy(*MARGINS).agg(F.sum("n_tokens").cast("double").alias("tokens")))
-    chances = cut(rake(cells, tempered_targets(cells, power), share))
+    chances = cut(rake(cells, targets or tempered_targets(cells, power), share))
     key = F.xxhash64(*MARGINS)
     few = chances.count() <= 1_000_000
     chances = chances.select(apart(key).alias("key"), "probability")
@@ -86,6 +92,16 @@ def mix_sources(docs: DataFrame, share: float = SHARE, power: float = TEMPERATUR
     return joined.select(F.col("row").withField("mix", decision).alias("row")).select("row.*")
 
 
+def expected_shares(mixed: DataFrame) -> DataFrame:
+    """Share of the sample's tokens that each `value` of each `margin` is to have, from `mix`.
+
+    A value with less text than its target asks for stays below it; the others then share the rest."""
+    cells = mixed.select("mix.*").groupBy(*MARGINS).agg(F.sum(F.col("n_tokens") * F.col("probability")).alias("tokens"))
+    sums = (cells.select("tokens", F.explode(F.array(*[F.struct(F.lit(m).alias("margin"), F.col(m).alias("value")) for m in MARGINS])).alias("of"))
+            .groupBy("of.margin", "of.value").agg(F.sum("tokens").alias("tokens")))
+    return sums.select("margin", "value", (F.col("tokens") / F.sum("tokens").over(Window.partitionBy("margin"))).alias("share"))
+
+
 def mixing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's cell, tokens, sampling probability and decision."""
     return mix_sources(read_table(spark, folder, "documents")).select("doc_id", "mix.*")
