@@ -16,11 +16,11 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from adoptlens.plans import adoption, loading, prep, quality, refresh, revenue, star, streams
+from adoptlens.plans import adoption, dashboard, loading, prep, quality, refresh, revenue, star, streams
 from adoptlens.session import build_session
 from adoptlens.sources import store
 
-MODULES = (star, revenue, adoption, quality, prep, loading, streams)
+MODULES = (star, revenue, adoption, dashboard, quality, prep, loading, streams)
 
 
 def reports() -> dict:

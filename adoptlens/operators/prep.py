@@ -74,9 +74,8 @@ def disambiguate_names(sellers: DataFrame, name: str = "seller_name", key: str =
     return df.select(key, name, shown.alias(out))
 
 
-def deduplicate_movements(movements: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): one row per invoice whose rows are all identical,
-    and every distinct row of invoices whose rows disagree.
+def mark_conflicts(movements: DataFrame) -> DataFrame:
+    """Distinct movement rows with `conflict`: whether rows of their invoice disagree.
 
     Exact repeats collapse in a hash aggregate over all columns (partial
     aggregation removes copies before the shuffle).  Versions per invoice are
@@ -84,11 +83,15 @@ def deduplicate_movements(movements: DataFrame) -> tuple[DataFrame, DataFrame]:
     invoice number with very many rows is split across tasks by adaptive
     execution instead of sorted in one."""
     distinct = movements.select(*MOVEMENT_COLUMNS).dropDuplicates()
-    versions = distinct.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("_versions"))
-    counted = distinct.join(versions, "invoice_no", "inner").select(*MOVEMENT_COLUMNS, "_versions")
-    clean = counted.where(F.col("_versions") == 1).drop("_versions")
-    quarantine = counted.where(F.col("_versions") > 1).drop("_versions")
-    return clean, quarantine
+    versions = distinct.groupBy("invoice_no").agg((F.count(F.lit(1)) > 1).alias("conflict"))
+    return distinct.join(versions, "invoice_no", "inner").select(*MOVEMENT_COLUMNS, "conflict")
+
+
+def deduplicate_movements(movements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine): one row per invoice whose rows are all identical,
+    and every distinct row of invoices whose rows disagree."""
+    marked = mark_conflicts(movements)
+    return marked.where("not conflict").drop("conflict"), marked.where("conflict").drop("conflict")
 
 
 def calibrate_to_totals(movements: DataFrame, reference_time: dt.datetime,

@@ -57,10 +57,10 @@ def validate_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_movements(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write one row per consistent invoice and quarantine conflicting ones;
     return the de-duplicated table as written."""
-    target = target or job_dir(spark, "deduplicate_movements")
-    clean, quarantine = prep.deduplicate_movements(Tables(spark, folder).movements)
-    store.write_version(quarantine, f"{target}/quarantine")
-    return spark.read.parquet(store.write_version(clean, f"{target}/movements"))
+    marked = prep.mark_conflicts(Tables(spark, folder).movements)
+    # One write for both: the quarantine is the part `conflict=true`.
+    path = store.write_version(marked, target or job_dir(spark, "deduplicate_movements"), partition_by=["conflict"])
+    return spark.read.schema(marked.schema).parquet(path).where("not conflict").drop("conflict")
 
 
 EXPORT_OPTIONS = dict(header="true", lineSep="\n", encoding="UTF-8", quote='"', escape='"',

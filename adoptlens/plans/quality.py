@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adoptlens.operators import model, quality
+from adoptlens.operators import measures, model, quality
 from adoptlens.rules import DEFAULT_RULES, Rules
+from adoptlens.session import shared_dir
 from adoptlens.sources.tables import Tables
 
 
@@ -106,10 +107,11 @@ def reconciliation_checks(spark: SparkSession, folder: str,
     Blocks: 1 row counts, 2 discards and rows per movement kind, 3 last-purchase drift, 4 purchase
     status, 5 channel revenue by period, 6 bridge grain, 7 labelled gaps,
     8 buyers by status."""
-    from adoptlens.operators import measures
     t = Tables(spark, folder)
-    fact = model.fact_sales(t.movements, t.customers, rules)
-    last = model.last_purchase(t.customers, t.movements, rules)
+    shared_dir(spark)  # the checkpoints below are written under the shared folder
+    # Several blocks read these two, so both are computed once.
+    fact = model.fact_sales(t.movements, t.customers, rules).checkpoint()
+    last = model.last_purchase(t.customers, t.movements, rules).checkpoint()
     dim_c = model.dim_customer(t.customers, t.cities, t.customer_groups, rules)
     dim_s = model.dim_seller(t.sellers, t.supervisors, rules)
     bridge = model.bridge_customer_branch(t.customers, t.seller_links, rules)

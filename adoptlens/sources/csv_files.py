@@ -24,13 +24,6 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType, **options: st
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
-def export_frame(df: DataFrame, money: tuple[str, ...] = (), digits: int = 4) -> DataFrame:
-    """Prepare a DataFrame for export: helper columns starting with '_' are
-    dropped and money columns rounded."""
-    keep = [c for c in df.columns if not c.startswith("_")]
-    return df.select(*[F.round(F.col(c), digits).alias(c) if c in money else F.col(c) for c in keep])
-
-
 def export_partitioned(df: DataFrame, path: str, by: list[str], **options: str) -> None:
     """One CSV extract folder per value of `by` (nulls get their own).
 
