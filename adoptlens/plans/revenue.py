@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adoptlens.functions.codes import is_valid_sale
-from adoptlens.operators import history, measures, model, periods, sketches
+from adoptlens.operators import history, measures, model, outlook, periods, sketches
 from adoptlens.rules import DEFAULT_RULES, Rules
 from adoptlens.session import job_dir
 from adoptlens.sources import store
@@ -160,6 +160,18 @@ def channel_uplift(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULE
     return history.channel_uplift(model.valid_sales(t.movements, rules), t.customers, rules)
 
 
+def revenue_as_reported(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each month's revenue as it stood at the end of every month since, cancellations by then left out."""
+    t = Tables(spark, folder)
+    return outlook.revenue_as_reported(t.movements, t.customers, rules)
+
+
+def forecast_customer_revenue(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each customer's expected revenue in the next three months, and a test on the last three."""
+    t = Tables(spark, folder)
+    return outlook.forecast_customer_revenue(model.valid_sales(t.movements, rules), t.customers, model.anchor_date(t.movements))
+
+
 def channel_buyer_sketches(spark: SparkSession, folder: str, target: str | None = None,
                            rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store one summary of channel buyers per month and branch, and answer from them how many

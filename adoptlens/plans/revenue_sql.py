@@ -251,3 +251,23 @@ seen AS (
   GROUP BY ALL)
 SELECT month, branch_id, CAST(count(customer_id) FILTER (now) AS DOUBLE), CAST(count(customer_id) FILTER (now AND earlier) AS DOUBLE)
 FROM seen GROUP BY month, branch_id, whole"""
+
+# Every invoice meets every month that it could have been reported in.
+REVENUE_AS_REPORTED_SQL = f"""
+WITH known AS (
+  SELECT {month_of('issued_at')} AS month, cancelled_at, {CHANNEL} AS channel, CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS amount
+  FROM (SELECT DISTINCT * FROM movements WHERE issued_at IS NOT NULL AND upper(trim(kind)) = 'V')
+  WHERE customer_id IN (SELECT customer_id FROM customers)),
+months AS (SELECT CAST(m AS DATE) AS month FROM (SELECT min(month) AS lo, max(month) AS hi FROM known),
+           generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH) g(m)),
+pairs AS (SELECT month, CAST(r AS DATE) AS reported_month FROM months,
+          (SELECT greatest(max(issued_at), max(cancelled_at)) AS latest FROM movements),
+          generate_series(CAST(month AS TIMESTAMP), latest, INTERVAL 1 MONTH) g(r)),
+standing AS (
+  SELECT p.month, reported_month, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS revenue,
+         CAST(coalesce(sum(amount) FILTER (channel), 0) AS DECIMAL(38,2)) AS channel_revenue
+  FROM pairs p LEFT JOIN known k ON k.month = p.month AND (cancelled_at IS NULL OR cancelled_at >= reported_month + INTERVAL 1 MONTH)
+  GROUP BY ALL)
+SELECT s.month, s.reported_month, s.revenue, s.channel_revenue,
+       {pct('f.revenue - s.revenue', 'f.revenue', scale=2, out='DECIMAL(38,2)', zero=False)} AS cancelled_pct
+FROM standing s JOIN standing f ON f.month = s.month AND f.reported_month = s.month"""

@@ -81,6 +81,7 @@ CASES = [
     (revenue.first_channel_purchase_cohorts, revenue_sql.FIRST_CHANNEL_PURCHASE_COHORTS_SQL),
     (adoption.integration_backlog_by_supervisor, adoption_sql.INTEGRATION_BACKLOG_BY_SUPERVISOR_SQL),
     (revenue.seller_portfolio_concentration, revenue_sql.SELLER_PORTFOLIO_CONCENTRATION_SQL),
+    (revenue.revenue_as_reported, revenue_sql.REVENUE_AS_REPORTED_SQL),
     (revenue.channel_uplift, revenue_sql.CHANNEL_UPLIFT_SQL),
     (revenue.channel_buyer_sketches, revenue_sql.CHANNEL_BUYERS_12_MONTHS_SQL),
     (adoption.executive_scorecard, adoption_sql.EXECUTIVE_SCORECARD_SQL),
