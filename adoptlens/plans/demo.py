@@ -167,6 +167,8 @@ def generate_demo_base(spark: SparkSession, folder: str, target: str | None = No
     given = base_shape(t, fact, rules).checkpoint()
     share = {r.measure: r.value / 100 for r in given.collect()}  # a dozen measures
     customers, users = (max(1, round(size * df.count())) for df in (t.customers, t.platform_users))
+    if customers + users > 10 ** 8:
+        raise ValueError("there are not enough new tax IDs for a base of this size")
     silent = model.last_purchase(t.customers, t.movements, rules).agg(F.avg(1 - F.col("channel_bought"))).first()[0] or 0.0
     every = max(2, round(1 / max(silent, 1e-6))) if silent else customers + 2
     every = min(every, max(2, customers // 2))
