@@ -111,17 +111,22 @@ def opportunities(staged: DataFrame, customers: DataFrame, dim_customer: DataFra
         action.alias("action"), priority.alias("priority"))
 
 
+def is_eligible() -> Column:
+    """Registered and not blocked: the denominator of conversion rates.
+    A null status does not count as blocked."""
+    return (F.col("match_count") > 0) & ~F.coalesce(F.col("blocked") == 1, F.lit(False))
+
+
 def eligible_base(opps: DataFrame) -> DataFrame:
-    """Platform users who are registered and not blocked: the denominator
-    of conversion rates.  A null status does not count as blocked."""
-    return opps.where((F.col("match_count") > 0) & ~F.coalesce(F.col("blocked") == 1, F.lit(False)))
+    """The eligible ones among the platform users."""
+    return opps.where(is_eligible())
 
 
 def _stage_counts(opps: DataFrame, by: tuple[str, ...]) -> DataFrame:
     registered = F.col("match_count") > 0
     integrated = registered & (F.col("integrated") == 1)
     buying = integrated & (F.col("channel_bought") == 1)
-    eligible = registered & ~F.coalesce(F.col("blocked") == 1, F.lit(False))
+    eligible = is_eligible()
     return opps.groupBy(*by).agg(
         F.count(F.lit(1)).alias("platform_users"), F.count_if(registered).alias("registered"),
         F.count_if(integrated).alias("integrated"), F.count_if(buying).alias("buying"),

@@ -71,18 +71,25 @@ def period_variation(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def channel_share(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+_CYCLE_AND_BRANCH = ("cycle_start_year", "branch_id")
+
+
+def channel_share(fact: DataFrame, rules: Rules = DEFAULT_RULES,
+                  by: tuple[str, ...] = _CYCLE_AND_BRANCH) -> DataFrame:
     """Channel share per cycle start year and branch 1 and 2, with zeros for
-    pairs without sales."""
+    pairs without sales; or per other columns of the fact, for the values
+    that have sales."""
     start = rules.cycle_start_month
     df = fact.withColumn("cycle_start_year", cycle_start_year("issued_on", start))
-    sums = df.groupBy("cycle_start_year", "branch_id").agg(
+    sums = df.groupBy(*by).agg(
         total("amount").alias("revenue"), total_where(channel_row()).alias("channel_revenue"))
+    if tuple(by) != _CYCLE_AND_BRANCH:
+        return sums.withColumn("channel_share_pct", pct("channel_revenue", "revenue"))
     years = df.select("cycle_start_year").distinct()
     branches = fact.sparkSession.createDataFrame(
         [(b,) for b, _ in rules.branch_labels], "branch_id int")
     grid = years.crossJoin(F.broadcast(branches))
-    out = grid.join(sums, ["cycle_start_year", "branch_id"], "left")
+    out = grid.join(sums, list(by), "left")
     zero = F.lit(0).cast(TOTAL)
     return out.select(
         "cycle_start_year", "branch_id",

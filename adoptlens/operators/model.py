@@ -134,11 +134,10 @@ def dim_customer(customers: DataFrame, cities: DataFrame, groups: DataFrame,
     group = groups.select("group_id", F.col("group_name").alias("_group")) \
         .dropDuplicates(["group_id"])
     df = master_lookup(customers, city, ["city_code", "state"])
-    df = master_lookup(df, group, "group_id")
+    df = label_missing(master_lookup(df, group, "group_id"), {"_group": rules.no_group, "_city": rules.not_informed})
     return df.select(
         "customer_id", "tax_id", "legal_name", "trade_name",
-        F.coalesce("_group", F.lit(rules.no_group)).alias("group_name"),
-        F.coalesce("_city", F.lit(rules.not_informed)).alias("city"),
+        F.col("_group").alias("group_name"), F.col("_city").alias("city"),
         "state", "blocked",
         status_label("blocked", rules).alias("status"),
         F.to_date("registered_at").alias("registered_on"),
@@ -150,12 +149,12 @@ def dim_seller(sellers: DataFrame, supervisors: DataFrame,
     """Sellers with status and supervisor name; blocked and unsupervised stay."""
     sup = supervisors.select("supervisor_id", F.col("supervisor_name").alias("_sup")) \
         .dropDuplicates(["supervisor_id"])
-    df = master_lookup(sellers, sup, "supervisor_id")
+    df = label_missing(master_lookup(sellers, sup, "supervisor_id"), {"_sup": rules.no_supervisor})
     return df.select(
         "seller_id", "seller_name", "blocked",
         status_label("blocked", rules).alias("status"),
         "supervisor_id",
-        F.coalesce("_sup", F.lit(rules.no_supervisor)).alias("supervisor_name"),
+        F.col("_sup").alias("supervisor_name"),
     )
 
 

@@ -37,8 +37,8 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 10
     return max(minimum, -(-input_bytes // target_bytes))
 
 
-# State store for streams with large state (the monthly stream keeps every
-# distinct valid row it has seen, since late rows of any age must count once).
+# State store for streams with large state (the last purchase of very many
+# customers).
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

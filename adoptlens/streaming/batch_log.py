@@ -16,14 +16,23 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adoptlens.sources.store import complete_folders
 
 
 class BatchLog:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, cluster_by: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.cluster_by = cluster_by
+
+    def _save(self, df: DataFrame, name: str) -> None:
+        """Write a new folder.  Rows alike in `cluster_by` stand together, so that readers who
+        filter on it skip the rest of the files."""
+        if self.cluster_by:
+            df = df.hint("rebalance", F.col(self.cluster_by)).sortWithinPartitions(self.cluster_by)
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}-{uuid.uuid4().hex[:8]}")
 
     def _complete(self, prefix: str = "batch=") -> dict[int, str]:
         found: dict[int, str] = {}
@@ -37,14 +46,11 @@ class BatchLog:
     def has(self, batch_id: int) -> bool:
         return batch_id in self._complete()
 
-    def write(self, df: DataFrame, batch_id: int, sort_by: tuple[str, ...] = ()) -> bool:
+    def write(self, df: DataFrame, batch_id: int) -> bool:
         """Write a batch once; returns False when it is already complete."""
         if self.has(batch_id):
             return False
-        if sort_by:
-            df = df.sortWithinPartitions(*sort_by)
-        df.write.mode("errorifexists").parquet(
-            f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        self._save(df, f"batch={batch_id:012d}")
         return True
 
     def snapshot(self) -> tuple[int, str] | None:
@@ -82,6 +88,5 @@ class BatchLog:
         if snap and snap[0] >= last:
             return snap[0]
         rows = self.spark.read.schema(schema).parquet(*self.paths(upto=last))
-        fold(rows).write.mode("errorifexists").parquet(
-            f"{self.root}/snapshot={last:012d}-{uuid.uuid4().hex[:8]}")
+        self._save(fold(rows), f"snapshot={last:012d}")
         return last

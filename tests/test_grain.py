@@ -22,6 +22,8 @@ def test_sales_measures_follow_the_chosen_columns(spark):
     assert tickets("branch_id", "seller_id") == {(1, 5): (1, 10.0), (1, 6): (1, 30.0), (2, 6): (1, 50.0)}
     buyers = measures.revenue_per_buyer(fact, model.anchor_date(m), by=("branch_id",)).collect()
     assert {r.branch_id: float(r.revenue_per_buyer) for r in buyers} == {1: 10.0, 2: 50.0}
+    shares = {r.seller_id: (float(r.revenue), float(r.channel_share_pct)) for r in measures.channel_share(fact, by=("seller_id",)).collect()}
+    assert shares == {5: (10.0, 100.0), 6: (80.0, 62.5)}
     listed = spark.createDataFrame([(1, 1), (1, 1)], "customer_id long, branch_id int")
     sales = funnel.platform_base_sales(fact, listed, by=("seller_id",)).collect()
     assert {r.seller_id: float(r.revenue) for r in sales} == {5: 10.0, 6: 30.0}

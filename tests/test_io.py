@@ -115,6 +115,9 @@ def test_streams_resume_without_loss_or_double_count(spark, scratch, odd_folder)
     monthly_trend.compact(spark, f"{scratch}/mt")
     for i in range(3, 5):
         deliver(i)
+    # An export sent again under other names brings no new rows.
+    for f in glob.glob(f"{parts[0]}/*.parquet"):
+        os.link(f, f"{incoming}/again-{os.path.basename(f)}")
     stream_lp.start(spark, incoming, f"{scratch}/lp", files_per_batch=1).awaitTermination()
     monthly_trend.start(spark, incoming, customers, f"{scratch}/mt", files_per_batch=1).awaitTermination()
     # A third start with nothing new changes nothing.
